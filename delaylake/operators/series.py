@@ -19,7 +19,7 @@ from delaylake.sources import pages as page_source
 STAGE = "series"
 
 
-def _stations(table: Column) -> Column:
+def station_labels(table: Column) -> Column:
     header = F.get(table, 0)
     return F.transform(F.filter(header, lambda h, i: i > 0), lambda h: F.get_json_object(h, "$.label"))
 
@@ -49,7 +49,7 @@ def candidate_rows(decoded_pages: DataFrame, keys: list[str]) -> DataFrame:
     good = decoded_pages.where(F.col("state") == "ok")
     rows = good.select(
         *keys,
-        _stations(F.col("series")).alias("stations"),
+        station_labels(F.col("series")).alias("stations"),
         F.posexplode(literals.data_rows(F.col("series"))).alias("row_seq", "cells"),
     )
     n = F.size("stations")

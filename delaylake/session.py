@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             path = jdir.get()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder such as "
-            "an object-store prefix before running jobs that write tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder such as "
+                "an object-store prefix before running jobs that write tables"
+            )
+        # A single-machine session has one file system, so a local folder is shared.
+        path = tempfile.mkdtemp(prefix="delaylake-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

@@ -96,3 +96,32 @@ def late_landings(page_fetches: DataFrame, lag_hours: float = 24.0) -> DataFrame
         "fetch_id", "train_no", "fetched_at", "landed_at", lag.alias("lag_hours")
     ).where(F.col("lag_hours") > lag_hours)
     return rows.dropDuplicates(["fetch_id"])
+
+
+# Reference SQL (DuckDB, tables as views) for the simplest audits above.
+LANDING_DUPLICATES_SQL = """
+SELECT fetch_id, any_value(train_no) AS train_no, count(*) AS copies
+FROM page_fetches GROUP BY fetch_id HAVING count(*) > 1
+"""
+
+LATE_LANDINGS_SQL = """
+SELECT DISTINCT fetch_id, train_no, fetched_at, landed_at,
+       (epoch_us(landed_at) - epoch_us(fetched_at)) / 3.6e9 AS lag_hours
+FROM page_fetches
+WHERE (epoch_us(landed_at) - epoch_us(fetched_at)) / 3.6e9 > 24
+"""
+
+RESPONSE_TRIAGE_SQL = """
+SELECT DISTINCT fetch_id, train_no,
+       CASE WHEN status BETWEEN 200 AND 299 THEN 'ok'
+            WHEN status BETWEEN 300 AND 399 THEN 'redirect' ELSE 'failed' END AS outcome,
+       coalesce(status BETWEEN 200 AND 299 AND body IS NOT NULL AND length(body) > 0, false) AS usable
+FROM page_fetches
+"""
+
+PAGE_KEYS_SQL = """
+SELECT DISTINCT fetch_id, stem AS file_stem, string_split(stem, '_')[-1] AS train_no
+FROM (SELECT fetch_id, regexp_replace(string_split(path, '/')[-1], '\\.html$', '') AS stem
+      FROM page_fetches
+      WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL AND length(body) > 0)
+"""
