@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from delaylake.schemas import schema
 from delaylake.operators import catalog, daily, geo, merge, series, stats
 from delaylake.session import fresh_dir, read_table
 from delaylake.sinks import tables
@@ -14,7 +15,7 @@ from delaylake.sources import catalog as catalog_source
 from delaylake.sources import gazetteer
 
 # Stored columns of the persistent delay table (month and bucket are folders).
-DELAY_TABLE = StructType.fromDDL(
+DELAY_TABLE = schema(
     "train_no string, date date, station_seq int, station string, delay_min double, "
     "fetch_id bigint, fetched_at timestamp, month string, bucket int"
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from delaylake.schemas import schema
 from delaylake.operators import geo, merge, series, summary
 from delaylake.operators import weather as weather_ops
 from delaylake.session import cut_lineage, fresh_dir, read_table
@@ -12,14 +13,14 @@ from delaylake.sinks import tables
 from delaylake.sources import gazetteer
 from delaylake.sources import weather as weather_source
 
-WEATHER_TABLE = StructType.fromDDL(
+WEATHER_TABLE = schema(
     "train_no string, date date, temp_max double, temp_min double, temp_mean double, "
     "precipitation_sum double, rain_sum double, wind_speed double, wind_gust double, humidity double, "
     "weather_code int"
 )
 MERGED_WEATHER_TABLE = StructType(
     WEATHER_TABLE.fields
-    + StructType.fromDDL("request_id bigint, requested_at timestamp, month string, bucket int").fields
+    + schema("request_id bigint, requested_at timestamp, month string, bucket int").fields
 )
 
 

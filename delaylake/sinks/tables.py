@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from delaylake.schemas import schema
 from delaylake.session import cut_lineage, path_exists
 
 # Buckets of train numbers inside each month partition of a merged table.
@@ -35,8 +36,7 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def present_trains(spark: SparkSession, path: str) -> DataFrame:
     """Distinct train numbers already written to a per-train table."""
-    schema = StructType.fromDDL("train_no string")
-    return read_output(spark, path, schema).select("train_no").distinct()
+    return read_output(spark, path, schema("train_no string")).select("train_no").distinct()
 
 
 def append_pending(spark: SparkSession, rows: DataFrame, path: str, spread: list | None = None) -> None:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from delaylake.schemas import schema
 from delaylake.sinks import tables
 from delaylake.sources import pages as page_source
 from delaylake.streaming.common import landing_stream, run_available, unseen
 from delaylake.streaming.pages import PAGE_FETCHES
 
-SEEN = StructType.fromDDL("fetch_id bigint, outcome string, day date")
-COUNTS = StructType.fromDDL("ok bigint, redirect bigint, failed bigint, day date")
+SEEN = schema("fetch_id bigint, outcome string, day date")
+COUNTS = schema("ok bigint, redirect bigint, failed bigint, day date")
 
 
 def _count_batch(out_dir: str):

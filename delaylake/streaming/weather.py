@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from delaylake.schemas import schema
 from delaylake.operators import weather as weather_ops
 from delaylake.sinks import tables
 from delaylake.sources import weather as weather_source
 from delaylake.streaming.common import landing_stream, run_available, unseen
 
-WEATHER_RESPONSES = StructType.fromDDL(
+WEATHER_RESPONSES = schema(
     "request_id bigint, train_no string, latitude double, longitude double, start_date string, "
     "end_date string, status int, requested_at timestamp, body string"
 )
-STREAM_WEATHER = StructType.fromDDL(
+STREAM_WEATHER = schema(
     "request_id bigint, train_no string, date date, temp_max double, temp_min double, temp_mean double, "
     "precipitation_sum double, rain_sum double, wind_speed double, wind_gust double, humidity double, "
     "weather_code int, request_day date"
 )
-STREAM_DROPPED = StructType.fromDDL("request_id bigint, train_no string, reason string, request_day date")
+STREAM_DROPPED = schema("request_id bigint, train_no string, reason string, request_day date")
 
 
 def _load_batch(out_dir: str):
