@@ -33,9 +33,19 @@ def with_payloads(ok_rows: DataFrame) -> DataFrame:
     )
 
 
+def one_per_fetch(rows: DataFrame) -> DataFrame:
+    """Keep one row per fetch.
+
+    Rows that share a fetch_id are copies of one landed row, so whole-row
+    distinct removes them; unlike keeping the first row per key, it runs as a
+    hash aggregate with map-side combining.
+    """
+    return rows.distinct()
+
+
 def distinct_payloads(page_fetches: DataFrame) -> DataFrame:
     """Payloads of every ok fetch, each fetch once."""
-    return with_payloads(page_source.ok_page_rows(page_fetches)).dropDuplicates(["fetch_id"])
+    return one_per_fetch(with_payloads(page_source.ok_page_rows(page_fetches)))
 
 
 def chosen_payloads(page_fetches: DataFrame) -> DataFrame:
@@ -48,18 +58,18 @@ def chosen_payloads(page_fetches: DataFrame) -> DataFrame:
     ok_rows = page_source.ok_page_rows(page_fetches)
     first = ok_rows.groupBy("train_no").agg(F.min("path").alias("path"))
     chosen = ok_rows.join(first, ["train_no", "path"], "left_semi")
-    return with_payloads(chosen).dropDuplicates(["train_no", "path", "fetch_id"])
+    return one_per_fetch(with_payloads(chosen))
 
 
 def script_blocks(page_fetches: DataFrame) -> DataFrame:
     """One row per ok fetch and non-empty script body, numbered in document order."""
-    scripted = with_scripts(page_source.ok_page_rows(page_fetches).dropDuplicates(["fetch_id"]))
+    scripted = one_per_fetch(with_scripts(page_source.ok_page_rows(page_fetches)))
     return scripted.select("fetch_id", F.posexplode("scripts").alias("script_seq", "script"))
 
 
 def first_script_with(page_fetches: DataFrame, markers=(html.SUMMARY_MARKER, html.SERIES_MARKER)) -> DataFrame:
     """Per ok fetch and marker, the first script body containing the marker."""
-    scripted = with_scripts(page_source.ok_page_rows(page_fetches).dropDuplicates(["fetch_id"]))
+    scripted = one_per_fetch(with_scripts(page_source.ok_page_rows(page_fetches)))
     picks = F.array(
         *[F.struct(F.lit(m).alias("marker"), html.first_with(F.col("scripts"), m).alias("script")) for m in markers]
     )

@@ -25,18 +25,20 @@ def station_labels(table: Column) -> Column:
 
 
 def decoded(payloads: DataFrame, keys: list[str]) -> DataFrame:
-    """Decode the series payload; keeps pages whose payload is absent or invalid.
+    """Decode the series payload once per page; pages without a usable one stay.
 
-    ``state`` is 'ok', 'no_payload' or 'bad_json'.
+    ``state`` is 'ok', 'no_payload' or 'bad_json'; ``stations`` are the header
+    labels.  Both are derived from the decoded column in a later projection,
+    so the JSON is parsed once (a decoded column used twice is not inlined).
     """
     table = literals.decode_table(F.col("series_payload"), with_dates=True)
-    out = payloads.select(*keys, "series_payload", table.alias("series"))
+    out = payloads.select(*keys, F.col("series_payload").isNull().alias("absent"), table.alias("series"))
     state = (
-        F.when(F.col("series_payload").isNull(), F.lit("no_payload"))
+        F.when(F.col("absent"), F.lit("no_payload"))
         .when(F.col("series").isNull(), F.lit("bad_json"))
         .otherwise(F.lit("ok"))
     )
-    return out.select(*keys, "series", state.alias("state"))
+    return out.select(*keys, "series", station_labels(F.col("series")).alias("stations"), state.alias("state"))
 
 
 def candidate_rows(decoded_pages: DataFrame, keys: list[str]) -> DataFrame:
@@ -44,12 +46,14 @@ def candidate_rows(decoded_pages: DataFrame, keys: list[str]) -> DataFrame:
 
     Adds ``row_seq``, ``date``, ``stations``, ``delays`` (padded to the label
     count), ``reason`` (why the row is dropped: bad_date or bad_width, else
-    NULL) and ``bad_number`` (some cell did not read as a number).
+    NULL) and ``bad_number`` (some cell did not read as a number).  Pages that
+    did not decode have a NULL table and explode to nothing, so no filter on
+    the page state is needed here (such a filter would be pushed below the
+    decoding and repeat it).
     """
-    good = decoded_pages.where(F.col("state") == "ok")
-    rows = good.select(
+    rows = decoded_pages.select(
         *keys,
-        station_labels(F.col("series")).alias("stations"),
+        "stations",
         F.posexplode(literals.data_rows(F.col("series"))).alias("row_seq", "cells"),
     )
     n = F.size("stations")
@@ -107,9 +111,7 @@ def js_dates(page_fetches: DataFrame) -> DataFrame:
     """Per ok fetch and series data row, the converted date (NULL if impossible)."""
     keys = ["fetch_id"]
     dec = decoded(page_ops.distinct_payloads(page_fetches).select("fetch_id", "series_payload"), keys)
-    rows = dec.where(F.col("state") == "ok").select(
-        "fetch_id", F.posexplode(literals.data_rows(F.col("series"))).alias("row_seq", "cells")
-    )
+    rows = dec.select("fetch_id", F.posexplode(literals.data_rows(F.col("series"))).alias("row_seq", "cells"))
     return rows.select("fetch_id", "row_seq", literals.js_date_cell(F.get(F.col("cells"), 0)).alias("date"))
 
 
@@ -141,7 +143,7 @@ def fetch_long_rows(page_fetches: DataFrame, dedupe: bool = True) -> DataFrame:
     keys = ["fetch_id", "train_no", "fetched_at"]
     ok = page_ops.with_payloads(page_source.ok_page_rows(page_fetches)).select(*keys, "series_payload")
     if dedupe:
-        ok = ok.dropDuplicates(["fetch_id"])
+        ok = page_ops.one_per_fetch(ok)
     dec = decoded(ok, keys)
     return long_rows(valid_rows(candidate_rows(dec, keys)), keys)
 

@@ -24,7 +24,7 @@ def decoded(payloads: DataFrame, keys: list[str]) -> DataFrame:
     ``state`` is 'ok', 'no_payload', 'bad_json' or 'bad_header'.
     """
     table = literals.decode_table(F.col("summary_payload"))
-    out = payloads.select(*keys, "summary_payload", table.alias("summary"))
+    out = payloads.select(*keys, F.col("summary_payload").isNull().alias("absent"), table.alias("summary"))
     header = F.get(F.col("summary"), 0)
     header_ok = F.coalesce(
         (F.array_position(header, STATION_COLUMN) > 0)
@@ -33,18 +33,21 @@ def decoded(payloads: DataFrame, keys: list[str]) -> DataFrame:
         F.lit(False),
     )
     state = (
-        F.when(F.col("summary_payload").isNull(), F.lit("no_payload"))
+        F.when(F.col("absent"), F.lit("no_payload"))
         .when(F.col("summary").isNull(), F.lit("bad_json"))
         .when(~header_ok, F.lit("bad_header"))
         .otherwise(F.lit("ok"))
     )
-    return out.select(*keys, "summary", state.alias("state"))
+    # A bad header voids the table, so rows are only exploded from good ones.
+    usable = F.when(F.col("state") == "ok", F.col("summary"))
+    return out.select(*keys, "summary", state.alias("state")).select(
+        *keys, usable.alias("summary"), "state"
+    )
 
 
 def candidate_rows(decoded_pages: DataFrame, keys: list[str]) -> DataFrame:
     """Every data row of every page with a good header, before width checks."""
-    good = decoded_pages.where(F.col("state") == "ok")
-    rows = good.select(
+    rows = decoded_pages.select(
         *keys,
         F.get(F.col("summary"), 0).alias("header"),
         F.posexplode(literals.data_rows(F.col("summary"))).alias("station_seq", "cells"),

@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when they arrive in fewer partitions.
+
+    Landed pages are CPU-heavy to parse but may come as a few large files (a
+    single row group cannot be split by the reader).  Large inputs already
+    have more partitions than cores and pass through untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 

@@ -18,8 +18,10 @@ from pyspark.sql.types import StructType
 from delaylake.schemas import schema
 from delaylake.session import cut_lineage, path_exists
 
-# Buckets of train numbers inside each month partition of a merged table.
-MERGE_BUCKETS = 64
+# Buckets of train numbers inside each month partition of a merged table.  A
+# merge rewrites the (month, bucket) folders that receive newer rows, so pick
+# it to keep one folder near a gigabyte at the table's size.
+MERGE_BUCKETS = 16
 
 
 def has_output(spark: SparkSession, path: str) -> bool:
@@ -96,7 +98,7 @@ def merge_latest(
     if not has_output(spark, path):
         if incoming.isEmpty():
             return False
-        incoming.write.mode("overwrite").partitionBy(*MERGE_PARTS).parquet(path)
+        incoming.repartition(*MERGE_PARTS).write.mode("overwrite").partitionBy(*MERGE_PARTS).parquet(path)
         return True
     existing = read_output(spark, path, schema)
     parts = incoming.select(*MERGE_PARTS).distinct()
@@ -114,7 +116,8 @@ def merge_latest(
     )
     replaced = cut_lineage(kept.unionByName(changed.select(*kept.columns)))
     (
-        replaced.write.mode("overwrite")
+        replaced.repartition(*MERGE_PARTS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*MERGE_PARTS)
         .parquet(path)

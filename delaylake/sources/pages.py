@@ -1,7 +1,8 @@
 """Landed delay-history pages.
 
 ``page_fetches`` holds one row per landed fetch: its path, HTTP status and body.
-A fetch may land more than once; such rows are identical copies.  An *ok page*
+A fetch may land more than once; such rows are identical copies, so a
+whole-row ``distinct`` (a hash aggregate) keeps each fetch once.  An *ok page*
 is a fetch with a 2xx status and a non-empty body.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.functions import names
+from delaylake.session import spread
 
 
 def is_ok_status(status: Column) -> Column:
@@ -36,7 +38,8 @@ def ok_page_rows(page_fetches: DataFrame) -> DataFrame:
     ``train_no`` is taken from the file stem (the text after its last '_'),
     which is how pages are matched to trains everywhere downstream.
     """
-    return page_fetches.where(is_usable(F.col("status"), F.col("body"))).select(
+    usable = spread(page_fetches.where(is_usable(F.col("status"), F.col("body"))))
+    return usable.select(
         "fetch_id",
         "path",
         names.last_segment(F.col("path")).alias("file_name"),
@@ -49,7 +52,7 @@ def ok_page_rows(page_fetches: DataFrame) -> DataFrame:
 
 def page_scan(page_fetches: DataFrame) -> DataFrame:
     """One row per distinct ok fetch: the page as a whole document with its keys."""
-    pages = ok_page_rows(page_fetches).dropDuplicates(["fetch_id"])
+    pages = ok_page_rows(page_fetches).distinct()
     return pages.select(
         "fetch_id",
         "path",
@@ -64,7 +67,7 @@ def page_keys(page_fetches: DataFrame) -> DataFrame:
     rows = page_fetches.where(is_usable(F.col("status"), F.col("body"))).select(
         "fetch_id", names.file_stem(F.col("path")).alias("file_stem")
     )
-    return rows.dropDuplicates(["fetch_id"]).select(
+    return rows.distinct().select(
         "fetch_id", "file_stem", names.train_from_stem(F.col("file_stem")).alias("train_no")
     )
 
@@ -77,7 +80,7 @@ def response_triage(page_fetches: DataFrame) -> DataFrame:
         outcome(F.col("status")).alias("outcome"),
         is_usable(F.col("status"), F.col("body")).alias("usable"),
     )
-    return rows.dropDuplicates(["fetch_id"])
+    return rows.distinct()
 
 
 def landing_duplicates(page_fetches: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def late_landings(page_fetches: DataFrame, lag_hours: float = 24.0) -> DataFrame
     rows = page_fetches.select(
         "fetch_id", "train_no", "fetched_at", "landed_at", lag.alias("lag_hours")
     ).where(F.col("lag_hours") > lag_hours)
-    return rows.dropDuplicates(["fetch_id"])
+    return rows.distinct()
 
 
 # Reference SQL (DuckDB, tables as views) for the simplest audits above.

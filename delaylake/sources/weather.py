@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.session import spread
+
 # Arrays of the ``daily`` object, as the archive names them.
 DAILY_ARRAYS = [
     "time",
@@ -37,7 +39,9 @@ def decoded(weather_responses: DataFrame) -> DataFrame:
     or NULL for a usable response.
     """
     body = F.from_json(F.col("body"), BODY_TYPE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    out = weather_responses.select("request_id", "train_no", "requested_at", "status", "body", body.alias("b"))
+    out = spread(weather_responses).select(
+        "request_id", "train_no", "requested_at", "status", "body", body.alias("b")
+    )
     ok_status = F.coalesce(F.col("status").between(200, 299), F.lit(False))
     reason = (
         F.when(~ok_status, F.lit("failed_status"))
