@@ -41,13 +41,20 @@ def decode_table(payload: Column, with_dates: bool = False) -> Column:
 
 
 def js_date_cell(cell: Column) -> Column:
-    """A rewritten ``new Date(Y,M,D)`` cell as the date Y-(M+1)-D, NULL if impossible."""
-    y = F.regexp_extract(cell, JS_DATE_TEXT, 1).try_cast("int")
-    m = F.regexp_extract(cell, JS_DATE_TEXT, 2).try_cast("int")
-    d = F.regexp_extract(cell, JS_DATE_TEXT, 3).try_cast("int")
-    text = F.format_string("%04d-%02d-%02d", y, m + 1, d)
-    ok = y.isNotNull() & m.isNotNull() & d.isNotNull() & (y <= 9999)
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+    """A rewritten ``new Date(Y,M,D)`` cell as the date Y-(M+1)-D, NULL if impossible.
+
+    Built with date arithmetic instead of formatting and re-parsing text: the
+    first of the month is made only when year and month are in range, the day
+    is added to it, and a day that spills into the next month is rejected.
+    """
+    parts = F.split(F.regexp_extract(cell, JS_DATE_TEXT, 0).substr(F.lit(len("js-date:") + 1), F.lit(64)), ",")
+    y = F.get(parts, 0).try_cast("int")
+    m = F.get(parts, 1).try_cast("int")
+    d = F.get(parts, 2).try_cast("int")
+    in_range = y.between(1, 9999) & m.between(0, 11) & d.between(1, 31)
+    first = F.make_date(y, m + 1, F.lit(1))
+    day = F.date_add(first, d - 1)
+    return F.when(in_range, F.when(F.month(day) == m + 1, day))
 
 
 def data_rows(table: Column) -> Column:

@@ -70,6 +70,7 @@ def candidate_rows(decoded_pages: DataFrame, keys: list[str]) -> DataFrame:
         "row_seq",
         date.alias("date"),
         "stations",
+        "cells",
         delays.alias("delays"),
         reason.alias("reason"),
         bad_number.alias("bad_number"),
@@ -81,13 +82,14 @@ def valid_rows(candidates: DataFrame) -> DataFrame:
 
 
 def long_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Unpivot valid series rows: one row per label position, NULL delays kept."""
-    return rows.select(
-        *keys,
-        "date",
-        F.posexplode("stations").alias("station_seq", "station"),
-        "delays",
-    ).select(*keys, "date", "station_seq", "station", F.get(F.col("delays"), F.col("station_seq")).alias("delay_min"))
+    """Unpivot valid series rows: one row per label position, NULL delays kept.
+
+    The delay is read straight from the row's cells after the explode, a
+    compiled expression, rather than through a per-row array lambda.
+    """
+    exploded = rows.select(*keys, "date", "cells", F.posexplode("stations").alias("station_seq", "station"))
+    delay = numbers.to_double(F.get(F.col("cells"), F.col("station_seq") + 1))
+    return exploded.select(*keys, "date", "station_seq", "station", delay.alias("delay_min"))
 
 
 def rejects(decoded_pages: DataFrame, candidates: DataFrame) -> DataFrame:
