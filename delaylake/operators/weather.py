@@ -27,21 +27,25 @@ WEATHER_COLUMNS = ["train_no", "date", *MEASURES, "weather_code"]
 def weather_daily(weather_responses: DataFrame) -> DataFrame:
     """One row per usable response and index of ``daily.time``.
 
-    Measures are read at the same index; a missing or short array gives NULL
-    and values past the length of ``time`` are never read.
+    Each response's arrays are zipped by index into one struct per day before
+    exploding, so an output row carries only its own day (exploding the whole
+    ``daily`` object would copy every array into every row).  Measures are
+    read at the day's index: a missing or short array gives NULL and values
+    past the length of ``time`` are never read.
     """
     d = weather_source.decoded(weather_responses).where(
         F.col("reason").isNull() & F.col("daily").isNotNull()
     )
-    days = d.select(
-        "request_id", "train_no", "requested_at", "daily",
-        F.posexplode(F.col("daily.time")).alias("i", "time"),
-    )
-    cols = [F.try_to_date(F.col("time"), "yyyy-MM-dd").alias("date")]
-    for out, src in MEASURES.items():
-        cols.append(numbers.to_double(F.get(F.col("daily")[src], F.col("i"))).alias(out))
-    cols.append(numbers.to_double(F.get(F.col("daily.weather_code"), F.col("i"))).cast("int").alias("weather_code"))
-    return days.select("request_id", "train_no", "requested_at", *cols)
+    daily = F.col("daily")
+
+    def day(t, i):
+        fields = [F.try_to_date(t, "yyyy-MM-dd").alias("date")]
+        fields += [numbers.to_double(F.get(daily[src], i)).alias(out) for out, src in MEASURES.items()]
+        fields.append(numbers.to_double(F.get(daily["weather_code"], i)).cast("int").alias("weather_code"))
+        return F.struct(*fields)
+
+    days = F.transform(daily["time"], day)
+    return d.select("request_id", "train_no", "requested_at", F.inline(days))
 
 
 def weather_rows(weather_responses: DataFrame) -> DataFrame:

@@ -41,15 +41,16 @@ def present_trains(spark: SparkSession, path: str) -> DataFrame:
     return read_output(spark, path, schema("train_no string")).select("train_no").distinct()
 
 
-def append_pending(spark: SparkSession, rows: DataFrame, path: str, spread: list | None = None) -> None:
+def append_pending(spark: SparkSession, rows: DataFrame, path: str, order: list[str] | None = None) -> None:
     """Append rows of trains not yet in the table at ``path``, one folder per train.
 
-    ``spread`` adds columns to the write partitioning so that one very busy
-    train is written by several tasks instead of one.
+    Rows are range-partitioned on (train_no, *order) before writing: a very
+    busy train is cut into several tasks along ``order``, while small trains
+    share a task, so each task writes few folders and files stay few and large.
     """
     pending = rows.join(present_trains(spark, path), "train_no", "left_anti")
-    keys = [F.col("train_no")] + (spread or [])
-    pending.repartition(*keys).write.mode("append").partitionBy("train_no").parquet(path)
+    keys = ["train_no"] + (order or [])
+    pending.repartitionByRange(*keys).write.mode("append").partitionBy("train_no").parquet(path)
 
 
 def write_once(rows: DataFrame, path: str) -> bool:
@@ -96,8 +97,6 @@ def merge_latest(
     """
     incoming = _partitioned(rows)
     if not has_output(spark, path):
-        if incoming.isEmpty():
-            return False
         incoming.repartition(*MERGE_PARTS).write.mode("overwrite").partitionBy(*MERGE_PARTS).parquet(path)
         return True
     existing = read_output(spark, path, schema)
