@@ -2,20 +2,18 @@
 
 The regression reduces the observations to their sufficient statistics (sums
 and cross products, one partial aggregate) and solves the small normal
-equations on the driver; only a 6 x 6 matrix ever leaves the executors.
+equations on the driver; the classifier does the same once per Newton step.
+Only small matrices ever leave the executors.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.operators.daily import train_days
+from delaylake.session import cut_lineage
 
 REGRESSORS = ["precipitation_sum", "rain_sum", "temp_mean", "wind_gust", "humidity"]
 VERY_LATE_MINUTES = 60.0
@@ -89,6 +87,46 @@ def classifier_frame(daily: DataFrame, weather: DataFrame, delays: DataFrame) ->
     return filled.withColumn("weather_code", F.coalesce(F.col("weather_code").cast("double"), F.lit(-1.0)))
 
 
+def _cross_sums(frame: DataFrame, cols: list[str], weight, residual) -> dict:
+    """One aggregate: sum of weight * x_i * x_j and of residual * x_i over the rows."""
+    aggs = []
+    for i, a in enumerate(cols):
+        aggs.append(F.sum(residual * F.col(a)).alias(f"g_{i}"))
+        for j in range(i, len(cols)):
+            aggs.append(F.sum(weight * F.col(a) * F.col(cols[j])).alias(f"h_{i}_{j}"))
+    return frame.agg(*aggs).first().asDict()
+
+
+def fit_logistic(frame: DataFrame, features: list[str], label: str = "label",
+                 l2: float = 1e-3, max_iter: int = 25, tol: float = 1e-8) -> np.ndarray:
+    """L2-regularised logistic regression by Newton's method on standardised features.
+
+    Every iteration is one distributed aggregate of the gradient and Hessian
+    (a (k+1) x (k+1) matrix), so only those sums reach the driver.  Returns
+    the weights for [intercept, *features] on the standardised scale.
+    """
+    cols = ["_one"] + [f"_z{i}" for i in range(len(features))]
+    k = len(cols)
+    beta = np.zeros(k)
+    for _ in range(max_iter):
+        eta = sum((F.lit(float(b)) * F.col(c) for b, c in zip(beta, cols)), F.lit(0.0))
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+        sums = _cross_sums(frame, cols, p * (F.lit(1.0) - p), F.col(label) - p)
+        if sums["h_0_0"] is None:
+            break
+        g = np.array([sums[f"g_{i}"] for i in range(k)]) - l2 * beta
+        h = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                h[i, j] = h[j, i] = sums[f"h_{i}_{j}"]
+        h += l2 * np.eye(k)
+        step = np.linalg.solve(h, g)
+        beta = beta + step
+        if np.max(np.abs(step)) < tol:
+            break
+    return beta
+
+
 def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFrame,
                           holdout_share: float = 0.2) -> DataFrame:
     """Fit a logistic model on earlier days; score the later, held-out days.
@@ -97,23 +135,39 @@ def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFram
     model is judged on days it has not seen.  Returns one row per held-out
     train-day with its label, predicted probability and prediction.
     """
+    spark = daily.sparkSession
     frame = classifier_frame(daily, weather, delays).withColumn("day_num", F.unix_date("date"))
+    frame = cut_lineage(frame.select("train_no", "date", "day_num", "label", *CLASSIFIER_FEATURES))
     cutoff = frame.agg(F.percentile_approx("day_num", 1.0 - holdout_share, 10_000)).first()[0]
+    empty = spark.createDataFrame(
+        [], "train_no string, date date, very_late boolean, p_very_late double, predicted boolean"
+    )
     if cutoff is None:
-        spark = daily.sparkSession
-        return spark.createDataFrame([], "train_no string, date date, very_late boolean, "
-                                         "p_very_late double, predicted boolean")
+        return empty
     train = frame.where(F.col("day_num") <= cutoff)
-    test = frame.where(F.col("day_num") > cutoff)
-    assembler = VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    scored = model.transform(test)
-    p = F.get(vector_to_array(F.col("probability")), 1)
-    return scored.select(
+    moments = train.agg(
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(CLASSIFIER_FEATURES)],
+        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(CLASSIFIER_FEATURES)],
+    ).first()
+
+    def standardised(df: DataFrame) -> DataFrame:
+        cols = [F.lit(1.0).alias("_one")]
+        for i, c in enumerate(CLASSIFIER_FEATURES):
+            m = moments[f"m{i}"] or 0.0
+            sd = moments[f"s{i}"] or 0.0
+            cols.append(((F.col(c) - F.lit(m)) / F.lit(sd if sd > 0 else 1.0)).alias(f"_z{i}"))
+        return df.select("train_no", "date", "label", *cols)
+
+    beta = fit_logistic(cut_lineage(standardised(train)), CLASSIFIER_FEATURES)
+    test = standardised(frame.where(F.col("day_num") > cutoff))
+    names = ["_one"] + [f"_z{i}" for i in range(len(CLASSIFIER_FEATURES))]
+    eta = sum((F.lit(float(b)) * F.col(c) for b, c in zip(beta, names)), F.lit(0.0))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    return test.select(
         "train_no", "date",
         (F.col("label") == 1.0).alias("very_late"),
         p.alias("p_very_late"),
-        (F.col("prediction") == 1.0).alias("predicted"),
+        (p > 0.5).alias("predicted"),
     )
 
 
