@@ -60,3 +60,18 @@ def js_date_cell(cell: Column) -> Column:
 def data_rows(table: Column) -> Column:
     """All rows of a decoded table after the header row."""
     return F.filter(table, lambda row, i: i > 0)
+
+
+def explode_positions(array: Column, pos: str, value: str) -> list[Column]:
+    """``posexplode`` without an inferred pre-filter.
+
+    For a plain generator Catalyst infers ``size(array) > 0`` and pushes it
+    below the projections, where it repeats the whole decoding of the array.
+    The outer form infers nothing; its padding row (NULL position) for an
+    empty or NULL array is dropped by ``explode_kept``.
+    """
+    return [F.posexplode_outer(array).alias(pos, value)]
+
+
+def explode_kept(pos: str) -> Column:
+    return F.col(pos).isNotNull()

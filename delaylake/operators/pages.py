@@ -64,7 +64,8 @@ def chosen_payloads(page_fetches: DataFrame) -> DataFrame:
 def script_blocks(page_fetches: DataFrame) -> DataFrame:
     """One row per ok fetch and non-empty script body, numbered in document order."""
     scripted = one_per_fetch(with_scripts(page_source.ok_page_rows(page_fetches)))
-    return scripted.select("fetch_id", F.posexplode("scripts").alias("script_seq", "script"))
+    rows = scripted.select("fetch_id", *literals.explode_positions(F.col("scripts"), "script_seq", "script"))
+    return rows.where(literals.explode_kept("script_seq"))
 
 
 def first_script_with(page_fetches: DataFrame, markers=(html.SUMMARY_MARKER, html.SERIES_MARKER)) -> DataFrame:

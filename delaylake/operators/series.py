@@ -54,8 +54,8 @@ def candidate_rows(decoded_pages: DataFrame, keys: list[str]) -> DataFrame:
     rows = decoded_pages.select(
         *keys,
         "stations",
-        F.posexplode(literals.data_rows(F.col("series"))).alias("row_seq", "cells"),
-    )
+        *literals.explode_positions(literals.data_rows(F.col("series")), "row_seq", "cells"),
+    ).where(literals.explode_kept("row_seq"))
     n = F.size("stations")
     width = F.size("cells") - 1
     cells = F.col("cells")
@@ -87,7 +87,9 @@ def long_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     The delay is read straight from the row's cells after the explode, a
     compiled expression, rather than through a per-row array lambda.
     """
-    exploded = rows.select(*keys, "date", "cells", F.posexplode("stations").alias("station_seq", "station"))
+    exploded = rows.select(
+        *keys, "date", "cells", *literals.explode_positions(F.col("stations"), "station_seq", "station")
+    ).where(literals.explode_kept("station_seq"))
     delay = numbers.to_double(F.get(F.col("cells"), F.col("station_seq") + 1))
     return exploded.select(*keys, "date", "station_seq", "station", delay.alias("delay_min"))
 
@@ -113,7 +115,9 @@ def js_dates(page_fetches: DataFrame) -> DataFrame:
     """Per ok fetch and series data row, the converted date (NULL if impossible)."""
     keys = ["fetch_id"]
     dec = decoded(page_ops.distinct_payloads(page_fetches).select("fetch_id", "series_payload"), keys)
-    rows = dec.select("fetch_id", F.posexplode(literals.data_rows(F.col("series"))).alias("row_seq", "cells"))
+    rows = dec.select(
+        "fetch_id", *literals.explode_positions(literals.data_rows(F.col("series")), "row_seq", "cells")
+    ).where(literals.explode_kept("row_seq"))
     return rows.select("fetch_id", "row_seq", literals.js_date_cell(F.get(F.col("cells"), 0)).alias("date"))
 
 

@@ -50,8 +50,8 @@ def candidate_rows(decoded_pages: DataFrame, keys: list[str]) -> DataFrame:
     rows = decoded_pages.select(
         *keys,
         F.get(F.col("summary"), 0).alias("header"),
-        F.posexplode(literals.data_rows(F.col("summary"))).alias("station_seq", "cells"),
-    )
+        *literals.explode_positions(literals.data_rows(F.col("summary")), "station_seq", "cells"),
+    ).where(literals.explode_kept("station_seq"))
     header, cells = F.col("header"), F.col("cells")
     n = F.size(header)
     st = F.array_position(header, STATION_COLUMN) - 1

@@ -39,13 +39,16 @@ def weather_daily(weather_responses: DataFrame) -> DataFrame:
     daily = F.col("daily")
 
     def day(t, i):
-        fields = [F.try_to_date(t, "yyyy-MM-dd").alias("date")]
+        fields = [i.alias("_i"), F.try_to_date(t, "yyyy-MM-dd").alias("date")]
         fields += [numbers.to_double(F.get(daily[src], i)).alias(out) for out, src in MEASURES.items()]
         fields.append(numbers.to_double(F.get(daily["weather_code"], i)).cast("int").alias("weather_code"))
         return F.struct(*fields)
 
     days = F.transform(daily["time"], day)
-    return d.select("request_id", "train_no", "requested_at", F.inline(days))
+    # inline_outer: a plain generator would get an inferred size filter pushed
+    # below the decoding; the padding row of an empty array has no day index.
+    out = d.select("request_id", "train_no", "requested_at", F.inline_outer(days))
+    return out.where(F.col("_i").isNotNull()).drop("_i")
 
 
 def weather_rows(weather_responses: DataFrame) -> DataFrame:

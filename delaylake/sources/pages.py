@@ -38,7 +38,9 @@ def ok_page_rows(page_fetches: DataFrame) -> DataFrame:
     ``train_no`` is taken from the file stem (the text after its last '_'),
     which is how pages are matched to trains everywhere downstream.
     """
-    usable = spread(page_fetches.where(is_usable(F.col("status"), F.col("body"))))
+    # Written without coalesce so the status and NULL-body tests reach the scan.
+    ok = (F.col("status") >= 200) & (F.col("status") <= 299) & F.col("body").isNotNull() & (F.length("body") > 0)
+    usable = spread(page_fetches.where(ok))
     return usable.select(
         "fetch_id",
         "path",
