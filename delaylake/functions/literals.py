@@ -75,3 +75,15 @@ def explode_positions(array: Column, pos: str, value: str) -> list[Column]:
 
 def explode_kept(pos: str) -> Column:
     return F.col(pos).isNotNull()
+
+
+def keep_rows(df, condition: Column):
+    """Filter ``df`` on a condition over decoded columns, without repeating the decoding.
+
+    Catalyst pushes an ordinary filter below the projections it refers to and
+    inlines their expressions, so a test on a decoded literal would parse the
+    page again inside the filter.  Routing the condition through a one-element
+    generator makes it a generator output, which stays above the decoding.
+    """
+    flagged = df.select("*", F.explode(F.array(condition)).alias("_keep"))
+    return flagged.where(F.col("_keep")).drop("_keep")

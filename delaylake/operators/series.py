@@ -96,7 +96,7 @@ def long_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def rejects(decoded_pages: DataFrame, candidates: DataFrame) -> DataFrame:
     """Rejected pages and rows: (train_no, fetch_id, stage, reason, row_seq)."""
-    pages = decoded_pages.where(F.col("state") != "ok").select(
+    pages = literals.keep_rows(decoded_pages, F.col("state") != "ok").select(
         "train_no", "fetch_id", F.lit(STAGE).alias("stage"), F.col("state").alias("reason"),
         F.lit(None).cast("int").alias("row_seq"),
     )

@@ -77,7 +77,7 @@ def valid_rows(candidates: DataFrame) -> DataFrame:
 
 def rejects(decoded_pages: DataFrame, candidates: DataFrame) -> DataFrame:
     """Rejected pages and rows: (train_no, fetch_id, stage, reason, row_seq)."""
-    pages = decoded_pages.where(F.col("state") != "ok").select(
+    pages = literals.keep_rows(decoded_pages, F.col("state") != "ok").select(
         "train_no", "fetch_id", F.lit(STAGE).alias("stage"), F.col("state").alias("reason"),
         F.lit(None).cast("int").alias("row_seq"),
     )
@@ -115,7 +115,7 @@ def summary_header_drift(page_fetches: DataFrame) -> DataFrame:
     keys = ["fetch_id", "train_no", "fetched_at"]
     payloads = page_ops.distinct_payloads(page_fetches).select(*keys, "summary_payload")
     table = literals.decode_table(F.col("summary_payload"))
-    headers = payloads.select(*keys, F.get(table, 0).alias("header")).where(F.col("header").isNotNull())
+    headers = literals.keep_rows(payloads.select(*keys, F.get(table, 0).alias("header")), F.col("header").isNotNull())
     return headers.groupBy("header").agg(
         F.countDistinct("fetch_id").alias("pages"),
         F.countDistinct("train_no").alias("trains"),

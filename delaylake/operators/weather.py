@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions import numbers
+from delaylake.functions import literals, numbers
 from delaylake.operators.merge import WEATHER_KEY, WEATHER_ORDER, latest_per_key
 from delaylake.sources import weather as weather_source
 
@@ -33,8 +33,8 @@ def weather_daily(weather_responses: DataFrame) -> DataFrame:
     read at the day's index: a missing or short array gives NULL and values
     past the length of ``time`` are never read.
     """
-    d = weather_source.decoded(weather_responses).where(
-        F.col("reason").isNull() & F.col("daily").isNotNull()
+    d = literals.keep_rows(
+        weather_source.decoded(weather_responses), F.col("reason").isNull() & F.col("daily").isNotNull()
     )
     daily = F.col("daily")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.functions import literals
 from delaylake.session import spread
 
 # Arrays of the ``daily`` object, as the archive names them.
@@ -54,7 +55,7 @@ def decoded(weather_responses: DataFrame) -> DataFrame:
 
 def weather_response_scan(weather_responses: DataFrame) -> DataFrame:
     """Usable responses per request: day count and whether ``daily`` is present."""
-    d = decoded(weather_responses).where(F.col("reason").isNull())
+    d = literals.keep_rows(decoded(weather_responses), F.col("reason").isNull())
     return d.select(
         "request_id", "train_no",
         F.when(F.col("daily.time").isNotNull(), F.size(F.col("daily.time"))).cast("int").alias("n_days"),
@@ -66,7 +67,8 @@ def dropped_responses(weather_responses: DataFrame) -> DataFrame:
     """Responses that give no rows, with the reason (including a missing ``daily``)."""
     d = decoded(weather_responses)
     reason = F.coalesce(F.col("reason"), F.when(F.col("daily").isNull(), F.lit("no_daily")))
-    return d.select("request_id", "train_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    out = d.select("request_id", "train_no", reason.alias("reason"))
+    return literals.keep_rows(out, F.col("reason").isNotNull())
 
 
 # Reference SQL (DuckDB) for the response scan.
