@@ -132,7 +132,7 @@ def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFram
     """Fit a logistic model on earlier days; score the later, held-out days.
 
     Days after the ``1 - holdout_share`` date quantile are held out, so the
-    model is judged on days it has not seen.  Returns one row per held-out
+    model is evaluated on days it has not seen.  Returns one row per held-out
     train-day with its label, predicted probability and prediction.
     """
     spark = daily.sparkSession

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from delaylake.schemas import schema
 from delaylake.operators import catalog, daily, geo, merge, series, stats
