@@ -37,6 +37,10 @@ def delay_precip_correlation(spark: SparkSession, root: str) -> DataFrame:
     return stats.delay_precip_correlation(_daily(spark, root), _weather(spark, root))
 
 
+def lagged_precip_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return stats.lagged_precip_correlation(_daily(spark, root), _weather(spark, root))
+
+
 def weather_gaps(spark: SparkSession, root: str) -> DataFrame:
     return stats.weather_gaps(_daily(spark, root), _weather(spark, root))
 

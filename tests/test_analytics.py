@@ -124,3 +124,26 @@ def test_components_match_union_find(spark, tables_dir):
     expected = {s: (min(g), len(g)) for g in groups.values() for s in g}
     got = {x.station: (x.component, x.component_size) for x in routes.network_components(r).collect()}
     assert got == expected
+
+
+def test_lagged_precip_correlation(spark, data_dir):
+    import datetime as dt
+
+    from delaylake.operators import weather as weather_ops
+
+    root = f"{data_dir}/sf0.001"
+    d = daily.train_daily_delay(_history(spark, root))
+    w = weather_ops.weather_history(read_table(spark, root, "weather_responses"))
+    got = {r.train_no: r for r in stats.lagged_precip_correlation(d, w).collect()}
+    precip = {(r.train_no, r.date): r.precipitation_sum for r in w.collect()}
+    pairs = defaultdict(list)
+    for r in d.collect():
+        p = precip.get((r.train_no, r.date - dt.timedelta(days=1)))
+        if r.final_delay is not None and p is not None:
+            pairs[r.train_no].append((p, r.final_delay))
+    assert set(got) == set(pairs)
+    for t, xy in pairs.items():
+        assert got[t].n == len(xy)
+        if got[t].corr is not None:
+            xs, ys = zip(*xy)
+            assert abs(got[t].corr - statistics.correlation(xs, ys)) < 1e-9
