@@ -52,9 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a shared folder such as "
                 "an object-store prefix before running jobs that write tables"
             )
-        # A single-machine session has one file system, so a local folder is shared.
+        # A single-machine session has one file system, so a local folder is shared;
+        # the context remembers it for later calls.
         path = tempfile.mkdtemp(prefix="delaylake-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
