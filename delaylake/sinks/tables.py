@@ -20,8 +20,10 @@ from delaylake.session import cut_lineage, path_exists
 
 # Buckets of train numbers inside each month partition of a merged table.  A
 # merge rewrites the (month, bucket) folders that receive newer rows, so pick
-# it to keep one folder near a gigabyte at the table's size.
+# it to keep one folder near a gigabyte at the table's size; the session
+# setting ``delaylake.merge.buckets`` overrides the default.
 MERGE_BUCKETS = 16
+BUCKETS_SETTING = "delaylake.merge.buckets"
 
 
 def has_output(spark: SparkSession, path: str) -> bool:
@@ -78,8 +80,9 @@ def overwrite(rows: DataFrame, path: str, fmt: str = "parquet", rename: dict | N
 
 
 def _partitioned(rows: DataFrame) -> DataFrame:
+    buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(MERGE_BUCKETS)))
     return rows.withColumn("month", F.date_format("date", "yyyy-MM")).withColumn(
-        "bucket", F.pmod(F.xxhash64("train_no"), F.lit(MERGE_BUCKETS)).cast("int")
+        "bucket", F.pmod(F.xxhash64("train_no"), F.lit(buckets)).cast("int")
     )
 
 
