@@ -60,7 +60,9 @@ def weather_params(spark: SparkSession, root: str) -> DataFrame:
 
 def run_weather_plan(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Write the request list, its query parameters and the rejected trains."""
-    coords, spans = _coords_and_spans(spark, root)
+    # Both inputs are one small row per train; fixing them once spares the
+    # page parsing for each of the three outputs.
+    coords, spans = (cut_lineage(df) for df in _coords_and_spans(spark, root))
     requests = geo.weather_requests(coords, spans)
     n = tables.overwrite(requests, f"{out_dir}/weather_requests")
     saved = spark.read.parquet(f"{out_dir}/weather_requests")
