@@ -31,7 +31,7 @@ ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 NO_RANK = 1 << 62
 SHORT_WORD = 64
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 class Remembered(dict):
@@ -79,6 +79,7 @@ class ByteBpe:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
         self.words = Remembered(self.word)
+        self.after_space = Remembered(lambda part: tuple(self.split_words(" " + part)))
 
     def merge_short(self, parts: list[int]) -> list[int]:
         """Merge by repeated scans over the contiguous list of adjacent ranks."""
@@ -120,13 +121,25 @@ class ByteBpe:
         parts = [self.first_ids[b] for b in word.encode()]
         return tuple(self.merge_short(parts) if len(parts) <= SHORT_WORD else self.merge_long(parts))
 
+    def split_words(self, text: str):
+        return chain.from_iterable(map(self.words.__getitem__, SPLIT.findall(text)))
+
+    def ordinary(self, text: str):
+        """Token ids of a text without special tokens.
+
+        The split pattern always begins a word at a single space, so what
+        follows each space can be looked up whole.  Only runs of spaces, which
+        the pattern cuts by what comes after them, need the pattern on the text.
+        """
+        if "  " in text:
+            return self.split_words(text)
+        first, *rest = text.split(" ")
+        return chain(self.split_words(first), chain.from_iterable(map(self.after_space.__getitem__, rest)))
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; a special token's string becomes its one id."""
         pieces = self.special_split.split(text) if self.special_split else [text]
-        ids = chain.from_iterable(
-            (self.special[p],) if k % 2 else chain.from_iterable(map(self.words.__getitem__, SPLIT.findall(p)))
-            for k, p in enumerate(pieces)
-        )
+        ids = chain.from_iterable((self.special[p],) if k % 2 else self.ordinary(p) for k, p in enumerate(pieces))
         return np.fromiter(ids, dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
