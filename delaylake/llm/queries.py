@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylake.llm import bpe, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_lines
+from delaylake.llm import (
+    bpe,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    personal_data,
+    quality_model,
+    quality_rules,
+    repeated_lines,
+    repeated_text,
+)
 from delaylake.session import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -42,6 +52,16 @@ def shared_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
     return repeated_lines.line_digests(read_table(spark, root, "documents"))
 
 
+def repeated_text_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document once byte strings that occur elsewhere are gone."""
+    return repeated_text.removal_digests(read_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings."""
+    return near_vectors.linked_vectors(read_table(spark, root, "embeddings"))
+
+
 def token_ids(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Byte-level BPE tokens of every document, encoded and decoded again.
 
