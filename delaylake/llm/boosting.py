@@ -32,7 +32,8 @@ class Forest(NamedTuple):
 def fit(rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 4, rate: float = 0.15, bins: int = 64, min_weight: float = 2.0) -> Forest:
     """Fit trees to the logistic loss; splits are searched over histograms of ``bins`` quantile bins."""
     n, width = rows.shape
-    cuts = [np.unique(np.quantile(rows[:, f], np.linspace(0, 1, bins + 1)[1:-1])) for f in range(width)]
+    inner = np.linspace(0, 1, bins + 1)[1:-1]
+    cuts = [np.unique(np.quantile(rows[:, f], inner)) if n else np.zeros(0) for f in range(width)]
     binned = np.stack([np.searchsorted(cuts[f], rows[:, f]) for f in range(width)])  # bin b: value <= cuts[b]
     share = np.clip(labels.mean() if n else 0.5, 1e-3, 1 - 1e-3)
     start = float(np.log(share / (1 - share)))

@@ -28,8 +28,8 @@ from delaylake.llm.components import components
 from delaylake.session import cut_lineage, fresh_dir
 
 RING = 1 << 20
-BANDS = 32
-ROWS = 5  # a pair at similarity 0.8 misses all 32 bands of 5 with probability 4e-6
+BANDS = 40
+ROWS = 6  # a pair at similarity 0.8 meets in no band with probability 5e-6, in fewer than two with 8e-5
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
@@ -169,7 +169,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     rest = cut_lineage(placed.join(mixed.select("band"), "band"))
     other = rest.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
     across = rest.join(other, "band").where((F.col("node") > F.col("b")) & (F.col("root") != F.col("other")) & near_size)
-    across = across.select(F.col("node").alias("a"), "b").distinct().join(first, ["a", "b"], "left_anti")
+    # Pairs in one band only are far less similar: a long passage that many texts share makes very many of them.
+    across = across.groupBy(F.col("node").alias("a"), "b").count().where("count > 1").join(first, ["a", "b"], "left_anti")
+    across = across.select("a", "b")
     linked = components(links.unionAll(verified(across, sets, percent)))
 
     lowest = linked.join(nodes, "node").groupBy("root").agg(F.min("lowest").alias("lowest"))
