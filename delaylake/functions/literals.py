@@ -47,10 +47,7 @@ def js_date_cell(cell: Column) -> Column:
     first of the month is made only when year and month are in range, the day
     is added to it, and a day that spills into the next month is rejected.
     """
-    parts = F.split(F.regexp_extract(cell, JS_DATE_TEXT, 0).substr(F.lit(len("js-date:") + 1), F.lit(64)), ",")
-    y = F.get(parts, 0).try_cast("int")
-    m = F.get(parts, 1).try_cast("int")
-    d = F.get(parts, 2).try_cast("int")
+    y, m, d = (F.regexp_extract(cell, JS_DATE_TEXT, group).try_cast("int") for group in (1, 2, 3))
     in_range = y.between(1, 9999) & m.between(0, 11) & d.between(1, 31)
     first = F.make_date(y, m + 1, F.lit(1))
     day = F.date_add(first, d - 1)

@@ -1,4 +1,4 @@
-"""Lenient numeric parsing: text that is not a finite number becomes NULL."""
+"""Numeric parsing: text that is not a plain, finite decimal number becomes NULL."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A cast alone would also take type suffixes, hexadecimal floats and infinities.
+DECIMAL = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
+
 def to_double(text: Column) -> Column:
-    """Text as a double; non-numeric text and NaN give NULL."""
-    cast = text.try_cast("double")
-    return F.when(F.isnan(cast), F.lit(None).cast("double")).otherwise(cast)
+    """Text as a double; anything but a plain decimal number in range gives NULL."""
+    number = F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def is_bad_number(text: Column) -> Column:

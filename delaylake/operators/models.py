@@ -89,7 +89,7 @@ def classifier_frame(daily: DataFrame, weather: DataFrame, delays: DataFrame) ->
 
 def _cross_sums(frame: DataFrame, cols: list[str], weight, residual) -> dict:
     """One aggregate: sum of weight * x_i * x_j and of residual * x_i over the rows."""
-    aggs = []
+    aggs = [F.sum("_loss").alias("loss")]
     for i, a in enumerate(cols):
         aggs.append(F.sum(residual * F.col(a)).alias(f"g_{i}"))
         for j in range(i, len(cols)):
@@ -98,22 +98,33 @@ def _cross_sums(frame: DataFrame, cols: list[str], weight, residual) -> dict:
 
 
 def fit_logistic(frame: DataFrame, features: list[str], label: str = "label",
-                 l2: float = 1e-3, max_iter: int = 25, tol: float = 1e-8) -> np.ndarray:
+                 l2: float = 1e-3, tol: float = 1e-8) -> np.ndarray:
     """L2-regularised logistic regression by Newton's method on standardised features.
 
-    Every iteration is one distributed aggregate of the gradient and Hessian
-    (a (k+1) x (k+1) matrix), so only those sums reach the driver.  Returns
-    the weights for [intercept, *features] on the standardised scale.
+    Every iteration is one distributed aggregate of the loss, its gradient and
+    its Hessian (a (k+1) x (k+1) matrix), so only those sums reach the driver.
+    A step that does not lower the loss is halved; the fit ends when steps are
+    below ``tol``.  Returns the weights for [intercept, *features] on the
+    standardised scale.
     """
     cols = ["_one"] + [f"_z{i}" for i in range(len(features))]
     k = len(cols)
-    beta = np.zeros(k)
-    for _ in range(max_iter):
+    beta, step, best = np.zeros(k), np.zeros(k), np.inf
+    while True:
         eta = sum((F.lit(float(b)) * F.col(c) for b, c in zip(beta, cols)), F.lit(0.0))
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        sums = _cross_sums(frame, cols, p * (F.lit(1.0) - p), F.col(label) - p)
+        loss = F.greatest(eta, F.lit(0.0)) - eta * F.col(label) + F.log1p(F.exp(-F.abs(eta)))
+        sums = _cross_sums(frame.withColumn("_loss", loss), cols, p * (F.lit(1.0) - p), F.col(label) - p)
         if sums["h_0_0"] is None:
-            break
+            return beta
+        total = sums["loss"] + l2 / 2 * float(beta @ beta)
+        if total > best:
+            step = step / 2
+            if np.max(np.abs(step)) < tol:
+                return beta - step
+            beta = beta - step
+            continue
+        best = total
         g = np.array([sums[f"g_{i}"] for i in range(k)]) - l2 * beta
         h = np.zeros((k, k))
         for i in range(k):
@@ -123,8 +134,7 @@ def fit_logistic(frame: DataFrame, features: list[str], label: str = "label",
         step = np.linalg.solve(h, g)
         beta = beta + step
         if np.max(np.abs(step)) < tol:
-            break
-    return beta
+            return beta
 
 
 def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFrame,
@@ -171,24 +181,24 @@ def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFram
     )
 
 
-def delay_forecast(delays: DataFrame, horizon_days: int = 7, lookback_days: int = 56) -> DataFrame:
+def delay_forecast(delays: DataFrame, horizon_days: int = 7, half_life_days: float = 28.0) -> DataFrame:
     """Seasonal forecast of each train's delay per stop for the days after its history.
 
-    The forecast for a day is the stop's mean delay on the same weekday within
-    the last ``lookback_days`` of the train's history, falling back to the
-    stop's mean over that whole window.
+    The forecast for a day is the stop's weighted mean delay on the same weekday,
+    falling back to its weighted mean over all days.  The whole history counts;
+    a day's weight halves with every ``half_life_days`` of age.
     """
     reported = delays.where(F.col("delay_min").isNotNull())
     last = reported.groupBy("train_no").agg(F.max("date").alias("last_date"))
-    recent = reported.join(last, "train_no").where(
-        F.col("date") > F.date_sub(F.col("last_date"), lookback_days)
+    age = F.datediff("last_date", "date")
+    weighed = reported.join(last, "train_no").withColumn("weight", F.pow(F.lit(0.5), age / half_life_days))
+    mean = F.sum(F.col("weight") * F.col("delay_min")) / F.sum("weight")
+    by_weekday = weighed.groupBy("train_no", "station_seq", F.weekday("date").alias("weekday")).agg(
+        mean.alias("weekday_mean"), F.count(F.lit(1)).alias("weekday_days")
     )
-    by_weekday = recent.groupBy("train_no", "station_seq", F.weekday("date").alias("weekday")).agg(
-        F.avg("delay_min").alias("weekday_mean"), F.count(F.lit(1)).alias("weekday_days")
-    )
-    by_stop = recent.groupBy("train_no", "station_seq").agg(
+    by_stop = weighed.groupBy("train_no", "station_seq").agg(
         F.max_by("station", "date").alias("station"),
-        F.avg("delay_min").alias("stop_mean"),
+        mean.alias("stop_mean"),
         F.count(F.lit(1)).alias("stop_days"),
         F.max("last_date").alias("last_date"),
     )

@@ -51,14 +51,14 @@ def distinct_payloads(page_fetches: DataFrame) -> DataFrame:
 def chosen_payloads(page_fetches: DataFrame) -> DataFrame:
     """Payloads of the one page used per train: its ok page with the smallest path.
 
-    The smallest path per train is a tiny partial aggregate; the semi join on
-    (train_no, path) spreads even a very busy train over many tasks, and the
-    copy removal that follows reuses that same partitioning.
+    Pages are cut to their literals where they are read; one partial aggregate
+    then keeps the smallest path, so a busy train folds before the shuffle, no
+    page body is ever exchanged, and copies of a fetch need no step of their own.
     """
-    ok_rows = page_source.ok_page_rows(page_fetches)
-    first = ok_rows.groupBy("train_no").agg(F.min("path").alias("path"))
-    chosen = ok_rows.join(first, ["train_no", "path"], "left_semi")
-    return one_per_fetch(with_payloads(chosen))
+    payloads = with_payloads(page_source.ok_page_rows(page_fetches))
+    columns = payloads.columns
+    chosen = F.min_by(F.struct(*columns), F.struct("path", "fetch_id")).alias("page")
+    return payloads.groupBy("train_no").agg(chosen).select(*[F.col("page")[c].alias(c) for c in columns])
 
 
 def script_blocks(page_fetches: DataFrame) -> DataFrame:

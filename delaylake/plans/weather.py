@@ -11,6 +11,7 @@ from delaylake.operators import weather as weather_ops
 from delaylake.session import cut_lineage, fresh_dir, read_table
 from delaylake.sinks import tables
 from delaylake.sources import gazetteer
+from delaylake.sources import pages as page_source
 from delaylake.sources import weather as weather_source
 
 WEATHER_TABLE = schema(
@@ -44,6 +45,11 @@ def _coords_and_spans(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     return origin_coords(spark, root), spans
 
 
+def _page_trains(spark: SparkSession, root: str) -> DataFrame:
+    """Every train with an ok page, whatever can be read from it."""
+    return page_source.page_keys(read_table(spark, root, "page_fetches")).select("train_no").distinct()
+
+
 def weather_requests(spark: SparkSession, root: str) -> DataFrame:
     coords, spans = _coords_and_spans(spark, root)
     return geo.weather_requests(coords, spans)
@@ -51,7 +57,7 @@ def weather_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_request_rejects(spark: SparkSession, root: str) -> DataFrame:
     coords, spans = _coords_and_spans(spark, root)
-    return geo.request_rejects(coords, spans)
+    return geo.request_rejects(_page_trains(spark, root), coords, spans)
 
 
 def weather_params(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +73,8 @@ def run_weather_plan(spark: SparkSession, root: str, out_dir: str) -> dict:
     n = tables.overwrite(requests, f"{out_dir}/weather_requests")
     saved = spark.read.parquet(f"{out_dir}/weather_requests")
     tables.overwrite(geo.weather_params(saved), f"{out_dir}/weather_params")
-    rejected = tables.overwrite(geo.request_rejects(coords, spans), f"{out_dir}/weather_rejects")
+    rejects = geo.request_rejects(_page_trains(spark, root), coords, spans)
+    rejected = tables.overwrite(rejects, f"{out_dir}/weather_rejects")
     return {"requests": n, "rejected": rejected}
 
 

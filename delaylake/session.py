@@ -1,7 +1,8 @@
-"""Session helpers: table loading, work folders and size-checked broadcasts."""
+"""Session helpers: table loading and work folders."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -47,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             path = jdir.get()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder such as "
                 "an object-store prefix before running jobs that write tables"
@@ -70,16 +71,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged, so the join falls back to
-    a shuffle join that adaptive execution may still convert at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file-system path exists (works for any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

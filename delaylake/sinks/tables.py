@@ -2,7 +2,7 @@
 
 * ``append_pending``: per-train tables; a train already present is never
   rewritten or duplicated, so a rerun adds nothing.
-* ``write_once``: write only when the target holds no output and there are rows.
+* ``write_once``: write only when the target holds no committed table and there are rows.
 * ``overwrite``: replace a final table in full and count the rows written.
 * ``merge_latest``: upsert by key, latest observation winning.  Only the
   partitions that receive a newer row are rewritten (dynamic partition
@@ -31,6 +31,14 @@ def has_output(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds any data file, committed or not."""
+    if not path_exists(spark, path):
+        return False
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return not files.select("path").isEmpty()
+
+
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table with a declared schema (partition columns stay as declared)."""
     if not path_exists(spark, path):
@@ -38,29 +46,48 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def finished_path(path: str) -> str:
+    """The list of trains whose rows at ``path`` are complete."""
+    return f"{path.rstrip('/')}_finished"
+
+
 def present_trains(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct train numbers already written to a per-train table."""
-    return read_output(spark, path, schema("train_no string")).select("train_no").distinct()
+    """Distinct train numbers completely written to a per-train table."""
+    return read_output(spark, finished_path(path), schema("train_no string")).select("train_no").distinct()
 
 
 def append_pending(spark: SparkSession, rows: DataFrame, path: str, order: list[str] | None = None) -> None:
     """Append rows of trains not yet in the table at ``path``, one folder per train.
 
+    A train counts as present once it is listed as finished, which happens after
+    its rows are committed; one left short by an interrupted run is replaced.
     Rows are range-partitioned on (train_no, *order) before writing: a very
     busy train is cut into several tasks along ``order``, while small trains
     share a task, so each task writes few folders and files stay few and large.
     """
     pending = rows.join(present_trains(spark, path), "train_no", "left_anti")
     keys = ["train_no"] + (order or [])
-    pending.repartitionByRange(*keys).write.mode("append").partitionBy("train_no").parquet(path)
+    pending = cut_lineage(pending)
+    ranged = pending.repartitionByRange(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ranged.partitionBy("train_no").parquet(path)
+    pending.select("train_no").distinct().write.mode("append").parquet(finished_path(path))
+
+
+def append_new(rows: DataFrame, path: str) -> None:
+    """Append those of ``rows`` that the table at ``path`` does not hold yet, each once."""
+    held = cut_lineage(read_output(rows.sparkSession, path, rows.schema))
+    rows.exceptAll(held).write.mode("append").parquet(path)
 
 
 def write_once(rows: DataFrame, path: str) -> bool:
-    """Write ``rows`` unless the target already holds output or there is no row."""
+    """Write ``rows`` unless the target holds a committed table or there is no row.
+
+    What an interrupted write left behind is replaced.
+    """
     spark = rows.sparkSession
     if has_output(spark, path) or rows.isEmpty():
         return False
-    rows.write.mode("ignore").parquet(path)
+    rows.write.mode("overwrite").parquet(path)
     return True
 
 
@@ -99,7 +126,7 @@ def merge_latest(
     written; a rerun with nothing newer writes nothing.
     """
     incoming = _partitioned(rows)
-    if not has_output(spark, path):
+    if not has_data(spark, path):
         incoming.repartition(*MERGE_PARTS).write.mode("overwrite").partitionBy(*MERGE_PARTS).parquet(path)
         return True
     existing = read_output(spark, path, schema)

@@ -1,8 +1,8 @@
 """Landed daily-weather archive responses.
 
-An ok body holds ``daily``: parallel arrays indexed by day.  Measures are
-decoded as text and converted per cell, so one odd value never voids a
-whole response.
+An ok body holds ``daily``: parallel arrays indexed by day.  Every array is
+decoded on its own and its cells as text, so an odd value, or a measure that is
+no array, never voids a whole response.
 """
 
 from __future__ import annotations
@@ -28,9 +28,8 @@ DAILY_ARRAYS = [
     "relative_humidity_2m_mean",
 ]
 CORRUPT = "_corrupt_record"
-BODY_TYPE = (
-    "struct<daily:struct<" + ",".join(f"{a}:array<string>" for a in DAILY_ARRAYS) + f">,{CORRUPT}:string>"
-)
+BODY_TYPE = f"struct<daily:string,{CORRUPT}:string>"
+DAILY_TYPE = "struct<" + ",".join(f"{a}:string" for a in DAILY_ARRAYS) + ">"
 
 
 def decoded(weather_responses: DataFrame) -> DataFrame:
@@ -49,8 +48,11 @@ def decoded(weather_responses: DataFrame) -> DataFrame:
         .when(F.col("body").isNull() | (F.length("body") == 0), F.lit("no_body"))
         .when(F.col("b").isNull() | F.col("b")[CORRUPT].isNotNull(), F.lit("bad_json"))
     )
-    return out.select("request_id", "train_no", "requested_at", "status", F.col("b.daily").alias("daily"),
-                      reason.alias("reason"))
+    texts = F.when(F.col("b.daily").startswith("{"), F.from_json(F.col("b.daily"), DAILY_TYPE))
+    out = out.select("request_id", "train_no", "requested_at", "status", texts.alias("d"), reason.alias("reason"))
+    arrays = F.struct(*[F.from_json(F.col("d")[a], "array<string>").alias(a) for a in DAILY_ARRAYS])
+    return out.select("request_id", "train_no", "requested_at", "status",
+                      F.when(F.col("d").isNotNull(), arrays).alias("daily"), "reason")
 
 
 def weather_response_scan(weather_responses: DataFrame) -> DataFrame:

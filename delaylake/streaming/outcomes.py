@@ -20,8 +20,9 @@ def _count_batch(out_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        utc_day = F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone()))
         fetches = batch.select(
-            "fetch_id", page_source.outcome(F.col("status")).alias("outcome"), F.to_date("fetched_at").alias("day")
+            "fetch_id", page_source.outcome(F.col("status")).alias("outcome"), utc_day.alias("day")
         ).dropDuplicates(["fetch_id"])
         fresh = unseen(fetches, seen_path, ["fetch_id"], "day", SEEN)
         fresh.write.mode("append").partitionBy("day").parquet(seen_path)

@@ -113,12 +113,11 @@ def number(v):
         return None
     if isinstance(v, (int, float)):
         f = float(v)
-        return None if math.isnan(f) else f
-    try:
-        f = float(str(v).strip())
-    except ValueError:
+        return f if math.isfinite(f) else None
+    if not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", str(v), re.ASCII):
         return None
-    return None if math.isnan(f) else f
+    f = float(v)
+    return f if math.isfinite(f) else None
 
 
 def js_date(v):

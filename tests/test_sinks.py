@@ -78,3 +78,27 @@ def test_weather_append_missing_only_new_trains(spark, data_dir):
     assert before < expected
     weather.run_weather_load(spark, responses, out, mode="append")
     assert spark.read.parquet(f"{out}/weather").count() == expected
+
+
+def test_interrupted_writes_are_replaced(spark, tmp_path):
+    rows = spark.createDataFrame([("1", 1), ("1", 2), ("2", 3)], "train_no string, n int")
+    # A half-written table: data files without a mark of success.
+    once = str(tmp_path / "once")
+    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(once)
+    assert tables.write_once(rows, once) is True
+    assert spark.read.parquet(once).count() == 3
+    # A train that is short of rows because the list of finished trains never got it.
+    trains = str(tmp_path / "trains")
+    rows.where("n = 1").write.partitionBy("train_no").parquet(trains)
+    for _ in range(2):
+        tables.append_pending(spark, rows, trains, order=["n"])
+        assert spark.read.parquet(trains).count() == 3
+
+
+def test_a_second_extraction_adds_nothing(spark, tmp_path, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.001/page_fetches.parquet")
+    found = []
+    for _ in range(2):
+        extract.run_page_extract(spark, pages, str(tmp_path / "out"))
+        found.append([spark.read.parquet(str(tmp_path / "out" / t)).count() for t in ("summary", "series", "rejects")])
+    assert found[0] == found[1]
