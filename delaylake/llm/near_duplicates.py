@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from delaylake.llm.components import components
+from delaylake.llm.near_vectors import grouped
 from delaylake.session import cut_lineage, fresh_dir
 
 RING = 1 << 20
 BANDS = 40
 ROWS = 6  # a pair at similarity 0.8 meets in no band with probability 5e-6, in fewer than two with 8e-5
+PART_SETS = 256  # sets from one side of a block
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
@@ -97,18 +99,44 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, text_key long, node binary, n_shingles long, bands array<long>")
 
 
+def similar_sets(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union."""
+    both = np.sort(np.concatenate((x, y)), kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def verified_in_blocks(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Like ``verified`` for ``pairs(a, b, band, parts)`` that repeat their vertices often.
+
+    The pairs of a band are split into blocks by the parts their vertices fall
+    into, and every set travels once to each block instead of once per pair.
+    """
+    part = lambda c: F.pmod(F.xxhash64(c), F.col("parts"))
+    placed = pairs.select("band", part("a").alias("row"), part("b").alias("column"), "a", "b")
+    ends = placed.select("band", "row", "column", F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = ends.join(sets, "node").select("band", "row", "column", "node", "members", F.lit(None).cast("binary").alias("other"))
+    asked = placed.select("band", "row", "column", F.col("a").alias("node"), F.lit(None).cast("binary").alias("members"), F.col("b").alias("other"))
+    keys = ["band", "row", "column"]
+
+    def compare(batches):
+        for block in grouped(batches, keys):
+            nodes, found, others = (block[c].to_pylist() for c in ("node", "members", "other"))
+            known = {n: np.frombuffer(m, np.uint64) for n, m in zip(nodes, found) if m is not None}
+            linked = [(a, b) for a, b in zip(nodes, others) if b is not None and similar_sets(known[a], known[b], percent)]
+            if linked:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*linked)], ["a", "b"])
+
+    return members.unionAll(asked).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a binary, b binary")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full sets share at least ``percent`` of their union."""
 
     @F.arrow_udf(BooleanType())
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(left, right):
-            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            both = np.sort(np.concatenate((x, y)), kind="stable")
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            found.append(100 * shared >= percent * (len(both) - shared))
-        return pa.array(found, pa.bool_())
+        sides = ((np.frombuffer(s.as_buffer(), np.uint64) for s in pair) for pair in zip(left, right))
+        return pa.array([similar_sets(x, y, percent) for x, y in sides], pa.bool_())
 
     left = sets.select(F.col("node").alias("a"), F.col("members").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("members").alias("right"))
@@ -164,15 +192,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     links = cut_lineage(verified(first, sets, percent))
 
     joined = components(links)
-    placed = met.join(joined, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
+    placed = met.join(joined, "node", "left").select("band", "held", "node", "n", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     rest = cut_lineage(placed.join(mixed.select("band"), "band"))
     other = rest.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
     across = rest.join(other, "band").where((F.col("node") > F.col("b")) & (F.col("root") != F.col("other")) & near_size)
     # Pairs in one band only are far less similar: a long passage that many texts share makes very many of them.
-    across = across.groupBy(F.col("node").alias("a"), "b").count().where("count > 1").join(first, ["a", "b"], "left_anti")
-    across = across.select("a", "b")
-    linked = components(links.unionAll(verified(across, sets, percent)))
+    across = across.groupBy(F.col("node").alias("a"), "b").agg(
+        F.count(F.lit(1)).alias("bands"), F.min("band").alias("band"), F.ceil(F.min_by("held", "band") / PART_SETS).alias("parts")
+    )
+    across = across.where("bands > 1").join(first, ["a", "b"], "left_anti")
+    linked = components(links.unionAll(verified_in_blocks(across, sets, percent)))
 
     lowest = linked.join(nodes, "node").groupBy("root").agg(F.min("lowest").alias("lowest"))
     named = linked.join(lowest, "root").select("node", F.col("lowest").alias("linked_id"))
