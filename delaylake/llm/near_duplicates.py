@@ -8,9 +8,10 @@ gather per shingle yields them all.
 
 Documents that agree in a band of coordinates are candidates.  Equal sets are
 one vertex from the start, so exact copies cost nothing further.  In each
-bucket the vertex that meets most others is compared with all of them; what is
-still in another component afterwards is compared across components.  Every
-link is confirmed on the full sets.
+bucket the vertex that meets most others is compared with all of them.  Where a
+bucket still holds several components afterwards, its members are compared
+across components if they share one of their rare shingles.  Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,13 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from delaylake.llm.components import components
-from delaylake.llm.near_vectors import grouped
 from delaylake.session import cut_lineage, fresh_dir
 
 RING = 1 << 20
 BANDS = 40
-ROWS = 6  # a pair at similarity 0.8 meets in no band with probability 5e-6, in fewer than two with 8e-5
-PART_SETS = 256  # sets from one side of a block
+ROWS = 6  # a pair at similarity 0.8 meets in no band with probability 5e-6
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
@@ -106,28 +105,42 @@ def similar_sets(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def verified_in_blocks(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Like ``verified`` for ``pairs(a, b, band, parts)`` that repeat their vertices often.
+def sharing_rare_shingles(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs(a, b) of ``rest(node, n, root)`` with different roots that can share ``percent`` of their union.
 
-    The pairs of a band are split into blocks by the parts their vertices fall
-    into, and every set travels once to each block instead of once per pair.
+    All sets are read in one order: first the shingles that no other component
+    holds, then the rarest.  A similar pair meets early in that order, for
+    behind its first common shingle both sets must still have room for the
+    whole overlap.  So only the head of each set is matched.  A passage that
+    many texts share stands at the end, and brings together only those texts
+    that hold little else.  No similar pair is lost.
     """
-    part = lambda c: F.pmod(F.xxhash64(c), F.col("parts"))
-    placed = pairs.select("band", part("a").alias("row"), part("b").alias("column"), "a", "b")
-    ends = placed.select("band", "row", "column", F.explode(F.array("a", "b")).alias("node")).distinct()
-    members = ends.join(sets, "node").select("band", "row", "column", "node", "members", F.lit(None).cast("binary").alias("other"))
-    asked = placed.select("band", "row", "column", F.col("a").alias("node"), F.lit(None).cast("binary").alias("members"), F.col("b").alias("other"))
-    keys = ["band", "row", "column"]
 
-    def compare(batches):
-        for block in grouped(batches, keys):
-            nodes, found, others = (block[c].to_pylist() for c in ("node", "members", "other"))
-            known = {n: np.frombuffer(m, np.uint64) for n, m in zip(nodes, found) if m is not None}
-            linked = [(a, b) for a, b in zip(nodes, others) if b is not None and similar_sets(known[a], known[b], percent)]
-            if linked:
-                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*linked)], ["a", "b"])
+    def unpack(batches):
+        for batch in batches:
+            found = [np.frombuffer(m.as_buffer(), np.int64) for m in batch["members"]]
+            held = pa.array(found, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["n"], batch["root"], held], ["node", "n", "root", "held"])
+
+    unpacked = rest.join(sets, "node").select("node", "n", "root", "members").mapInArrow(unpack, "node binary, n long, root binary, held array<long>")
+    owned = unpacked.select("node", "n", "root", F.explode("held").alias("shingle"))
+    spread_out = owned.groupBy("shingle").agg(F.count(F.lit(1)).alias("owners"), F.min("root").alias("low"), F.max("root").alias("high"))
+    spread_out = spread_out.where("low != high").select("shingle", "owners")
+    ordered = owned.join(spread_out, "shingle").groupBy("node").agg(
+        F.first("n").alias("n"), F.first("root").alias("root"), F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("common")
+    )
+    alone = F.col("n") - F.size("common")
+    room = F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone
+    heads = ordered.where(room > 0).select(
+        "node", "n", "root", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), room.cast("int"))).alias("at", "common")
+    )
+    heads = cut_lineage(heads.select("node", "n", "root", "common.shingle", (F.col("n") - F.col("alone") - F.col("at")).alias("left")))
 
-    return members.unionAll(asked).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a binary, b binary")
+    other = heads.select("shingle", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("left").alias("left_b"))
+    smaller = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("node") < F.col("b")))
+    reach = F.least("left", "left_b") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    short = heads.where(F.col("left") * (100 + percent) >= F.col("n") * 2 * percent)
+    return short.join(other, "shingle").where((F.col("root") != F.col("other")) & smaller & reach).select(F.col("node").alias("a"), "b").distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -192,17 +205,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     links = cut_lineage(verified(first, sets, percent))
 
     joined = components(links)
-    placed = met.join(joined, "node", "left").select("band", "held", "node", "n", F.coalesce("root", "node").alias("root"))
+    placed = met.join(joined, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rest = cut_lineage(placed.join(mixed.select("band"), "band"))
-    other = rest.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-    across = rest.join(other, "band").where((F.col("node") > F.col("b")) & (F.col("root") != F.col("other")) & near_size)
-    # Pairs in one band only are far less similar: a long passage that many texts share makes very many of them.
-    across = across.groupBy(F.col("node").alias("a"), "b").agg(
-        F.count(F.lit(1)).alias("bands"), F.min("band").alias("band"), F.ceil(F.min_by("held", "band") / PART_SETS).alias("parts")
-    )
-    across = across.where("bands > 1").join(first, ["a", "b"], "left_anti")
-    linked = components(links.unionAll(verified_in_blocks(across, sets, percent)))
+    rest = cut_lineage(placed.join(mixed.select("band"), "band").select("node", "n", "root").distinct())
+    across = sharing_rare_shingles(rest, sets, percent)
+    linked = components(links.unionAll(verified(across, sets, percent)))
 
     lowest = linked.join(nodes, "node").groupBy("root").agg(F.min("lowest").alias("lowest"))
     named = linked.join(lowest, "root").select("node", F.col("lowest").alias("linked_id"))
