@@ -126,9 +126,8 @@ def sharing_rare_shingles(rest: DataFrame, sets: DataFrame, percent: int) -> Dat
     owned = unpacked.select("node", "n", "root", F.explode("held").alias("shingle"))
     spread_out = owned.groupBy("shingle").agg(F.count(F.lit(1)).alias("owners"), F.min("root").alias("low"), F.max("root").alias("high"))
     spread_out = spread_out.where("low != high").select("shingle", "owners")
-    ordered = owned.join(spread_out, "shingle").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("root").alias("root"), F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("common")
-    )
+    common = owned.select("node", "shingle").join(spread_out, "shingle").groupBy("node")
+    ordered = common.agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("common")).join(rest, "node")
     alone = F.col("n") - F.size("common")
     room = F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone
     heads = ordered.where(room > 0).select(
