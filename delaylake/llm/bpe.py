@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 SPLIT = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
+MIXED_SPACE = regex.compile(r" (?:\s|(?<=\s ))")  # a space beside other white space
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 NO_RANK = 1 << 62
@@ -127,11 +128,12 @@ class ByteBpe:
     def ordinary(self, text: str):
         """Token ids of a text without special tokens.
 
-        The split pattern always begins a word at a single space, so what
-        follows each space can be looked up whole.  Only runs of spaces, which
-        the pattern cuts by what comes after them, need the pattern on the text.
+        The split pattern begins a word at every space between two other
+        characters that are no white space, so what follows such a space can be
+        looked up whole.  Runs of white space of any kind are cut by what comes
+        after them; texts where a space is part of one need the pattern as a whole.
         """
-        if "  " in text:
+        if MIXED_SPACE.search(text):
             return self.split_words(text)
         first, *rest = text.split(" ")
         return chain(self.split_words(first), chain.from_iterable(map(self.after_space.__getitem__, rest)))
