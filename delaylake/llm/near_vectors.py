@@ -3,10 +3,12 @@
 The graph starts from vectors that lie close in several random orders.  A round
 of refinement brings the neighbours of every vector together and keeps the
 nearest for each.  Links are the pairs at or above the threshold.  Where many
-vectors are that close, a short list is full of links; its vectors are then
-compared with their whole component, in blocks.  An audit measures the share
-of links found for a sample of vectors against all others, and the search goes
-on with new random orders until that share is high enough.
+vectors are that close, a short list is full of links and may hide others.  The
+search is then repeated, and every list gets new places for vectors outside the
+component found so far, until no list is full of links.  Inside a component all
+vectors are compared, in blocks.  An audit measures the share of links found
+for a sample of vectors against all others, and the search goes on with new
+random orders until that share is high enough.
 
 Equal vectors are one vertex with a count.  All blocks have a bounded size.
 """
@@ -63,18 +65,18 @@ def grouped(batches: Iterator[pa.RecordBatch], keys: list[str], most: int | None
 
 
 def nearest_in_blocks(rows: DataFrame, keys: list[str], neighbours: int) -> DataFrame:
-    """The nearest vectors of each row inside its block of the sorted ``rows(*keys, node, bar, embedding)``.
+    """The nearest vectors of each row inside its block of the sorted ``rows(*keys, node, root, bar, embedding)``.
 
-    Only neighbours nearer than the row's ``bar`` are worth a pair.
+    Only neighbours of another ``root`` and nearer than the row's ``bar`` are worth a pair.
     """
 
     def compare(batches):
         for block in grouped(batches, keys, BLOCK):
             block = block.combine_chunks()
-            nodes, bars = (block[c].to_numpy() for c in ("node", "bar"))
+            nodes, roots, bars = (block[c].to_numpy() for c in ("node", "root", "bar"))
             unit = unit_rows(block["embedding"].combine_chunks())
             sims = unit @ unit.T
-            sims[nodes[:, None] == nodes] = -2
+            sims[roots[:, None] == roots] = -2
             k = min(neighbours, len(nodes))
             nearest = np.argpartition(-sims, k - 1, axis=1)[:, :k]
             found = np.take_along_axis(sims, nearest, axis=1)
@@ -85,7 +87,7 @@ def nearest_in_blocks(rows: DataFrame, keys: list[str], neighbours: int) -> Data
 
 
 def random_orders(vectors: DataFrame, width: int, seed: int) -> DataFrame:
-    """Pairs of vectors that are near in one of several random orders."""
+    """Pairs of vectors of different roots that are near in one of several random orders."""
 
     def place(batches):
         planes = np.random.default_rng(seed).standard_normal((ORDERS, 30, width))
@@ -95,12 +97,12 @@ def random_orders(vectors: DataFrame, width: int, seed: int) -> DataFrame:
                 for order in range(ORDERS):
                     spot = (unit @ planes[order].T > 0) @ (1 << np.arange(30, dtype=np.int64)[::-1])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(batch), order)), pa.array(spot), batch["node"], pa.array(np.full(len(batch), -1.0)), batch["embedding"]],
-                        ["order", "spot", "node", "bar", "embedding"],
+                        [pa.array(np.full(len(batch), order)), pa.array(spot), batch["node"], batch["root"], pa.array(np.full(len(batch), -1.0)), batch["embedding"]],
+                        ["order", "spot", "node", "root", "bar", "embedding"],
                     )
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    spots = vectors.select("node", "embedding").mapInArrow(place, f"order long, spot long, node long, bar double, embedding {kind}")
+    spots = vectors.select("node", "root", "embedding").mapInArrow(place, f"order long, spot long, node long, root long, bar double, embedding {kind}")
     ranged = spots.repartitionByRange("order", "spot", "node").sortWithinPartitions("order", "spot", "node")
     return nearest_in_blocks(ranged, ["order"], NEIGHBOURS)
 
@@ -118,9 +120,9 @@ def refined(vectors: DataFrame, graph: DataFrame) -> DataFrame:
     # A vector near very many others spreads them over several blocks.
     crowd = around.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     bars = graph.select(F.col("a").alias("node"), F.when(F.size("near") >= NEIGHBOURS, F.element_at("near", -1)["sim"]).otherwise(-1.0).alias("bar"))
-    known = vectors.select("node", "embedding").join(bars, "node")
+    known = vectors.select("node", "root", "embedding").join(bars, "node")
     rows = around.join(crowd, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts"))).join(known, F.col("b") == F.col("node"))
-    rows = rows.select(F.col("a").alias("centre"), "part", "node", "bar", "embedding")
+    rows = rows.select(F.col("a").alias("centre"), "part", "node", "root", "bar", "embedding")
     met = rows.repartition("centre", "part").sortWithinPartitions("centre", "part", "node")
     return nearest_in_blocks(met, ["centre", "part"], NEIGHBOURS)
 
@@ -188,20 +190,22 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, min_recall: f
     classes = sound.groupBy("node").agg(F.min("vec_id").alias("lowest"), F.count(F.lit(1)).alias("copies"), F.min("embedding").alias("embedding"))
     vectors = cut_lineage(classes)
 
-    graph, seed = None, 0
+    roots, seed = vectors.select("node", F.col("node").alias("root")).where("false"), 0
     while True:
-        pairs = random_orders(vectors, width, seed)
-        if graph is not None:
-            pairs = pairs.unionAll(graph.select("a", F.inline("near")).select("a", "b", "sim"))
-        graph = cut_lineage(best_neighbours(pairs))
+        # Only vectors outside a vector's component take places in its list.
+        apart = vectors.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = cut_lineage(apart) if seed else apart
+        graph = cut_lineage(best_neighbours(random_orders(apart, width, seed)))
         known = graph.select("a", F.inline("near")).select("a", "b", "sim")
-        graph = cut_lineage(best_neighbours(known.unionAll(refined(vectors, graph))))
+        graph = cut_lineage(best_neighbours(known.unionAll(refined(apart, graph))))
         links = graph.select("a", F.inline("near")).where(F.col("sim") >= threshold).select("a", "b")
-        roots = cut_lineage(components(links))
-        found = cut_lineage(link_counts(vectors, roots, threshold))
-        if audited_recall(vectors, found, threshold) >= min_recall:
-            break
+        full = graph.where((F.size("near") >= NEIGHBOURS) & (F.element_at("near", -1)["sim"] >= threshold))
+        roots = cut_lineage(components(links.unionAll(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))))
         seed += 1
+        if full.isEmpty():
+            found = cut_lineage(link_counts(vectors, roots, threshold))
+            if audited_recall(vectors, found, threshold) >= min_recall:
+                break
 
     lowest = roots.join(vectors, "node").groupBy("root").agg(F.min("lowest").alias("component"))
     placed = vectors.join(roots.join(lowest, "root"), "node", "left").join(found, "node", "left").select(
