@@ -1,12 +1,12 @@
-r"""Personal data in texts, and terms near it that give it away.
+r"""Personal data in texts, and terms that give it away.
 
 Patterns find the protected entities (addresses and numbers).  A document that
-has lost them may still reveal them by the words around: a term that occurs
-almost only together with one entity tells as much as the entity itself.  How
-much is the pointwise mutual information of term and entity over the corpus,
+has lost them may still reveal them by its other words: a term that occurs
+almost only in documents with one entity tells as much as the entity itself.
+How much is the pointwise mutual information of term and entity over the corpus,
 ``ln(N * n(t, e) / (n(t) * n(e)))``, against the information of the entity,
 ``ln(N / n(e))``.  Terms that give away nearly all of it are removed, those
-that give away much of it are replaced by a general mark.
+that give away much of it are replaced by a general mark, wherever they stand.
 
 The patterns match what the plain forms in ``KINDS`` match, but never step back
 over what they have read, so long runs of digits or letters stay linear.
@@ -32,23 +32,22 @@ KINDS = {
 }
 TERM = r"[\p{L}\p{N}]{3,}"
 TERM_KINDS = ("term", "general")
-REACH = 48  # characters on either side of an entity whose whole words count as near
-MIN_TEXTS = 3  # different texts that must show a term beside an entity
+MIN_TEXTS = 3  # different texts that must hold both a term and an entity
 REMOVE_AT, GENERALISE_AT = 0.95, 0.8  # share of an entity's information that a term gives away
 
 SPAN = "array<struct<start:int,order:int,end:int,kind:string>>"
 
 
-def cut_at(text: Column, pattern: str, hits: Column) -> Column:
-    """(start, end, value, before, after) of every hit; the texts between hits give the places."""
+def cut_at(text: Column, pattern: str | Column, hits: Column) -> Column:
+    """(start, end, value) of every hit; the texts between hits give the places."""
     gaps = F.split(text, pattern)
-    pieces = F.transform(hits, lambda hit, i: F.struct(hit.alias("value"), F.get(gaps, i).alias("before"), F.get(gaps, i + 1).alias("after")))
-    start = "cast(struct(0, array()) as struct<at:int,found:array<struct<start:int,end:int,value:string,before:string,after:string>>>)"
+    pieces = F.transform(hits, lambda hit, i: F.struct(hit.alias("value"), F.get(gaps, i).alias("before")))
+    start = "cast(struct(0, array()) as struct<at:int,found:array<struct<start:int,end:int,value:string>>>)"
 
     def add(seen: Column, piece: Column) -> Column:
         begin = seen["at"] + F.length(piece["before"])
         end = begin + F.length(piece["value"])
-        hit = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"), piece["before"].alias("before"), piece["after"].alias("after"))
+        hit = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(seen["found"], F.array(hit)).alias("found"))
 
     return F.aggregate(pieces, F.expr(start), add, lambda seen: seen["found"])
@@ -72,23 +71,31 @@ def accepted(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _near_terms(hit: Column, kind: str) -> Column:
-    """Whole words within reach of an entity: (entity, term, start, end)."""
-    entity = F.xxhash64(F.lit(kind), F.lower(hit["value"]) if kind == "email" else F.regexp_replace(hit["value"], "[^0-9.]", ""))
-    before = F.regexp_replace(F.right(F.concat(F.lit(" "), hit["before"]), F.lit(REACH)), r"^\S*", "")
-    after = F.regexp_replace(F.left(F.concat(hit["after"], F.lit(" ")), F.lit(REACH)), r"\S*$", "")
+def _entity(kind: str, value: Column) -> Column:
+    """One number for all ways to write an entity."""
+    return F.xxhash64(F.lit(kind), F.lower(value) if kind == "email" else F.regexp_replace(value, "[^0-9.]", ""))
 
-    def terms(text: Column, offset: Column) -> Column:
-        found = cut_at(text, TERM, F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
-        return F.transform(found, lambda t: F.struct(
-            entity.alias("entity"), F.xxhash64(F.lower(t["value"])).alias("term"), (offset + t["start"]).alias("start"), (offset + t["end"]).alias("end")
+
+def replaced(text: Column, spans: Column, mark) -> Column:
+    """``text`` with ``mark(span, length)`` in place of every span; length is what the spans before it have left."""
+    start = F.expr("cast(struct(0, array()) as struct<at:int,parts:array<string>>)")
+
+    def add(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        length = span["end"] - F.greatest(span["start"], done["at"])
+        # A span inside the one before it has gone with it.
+        return F.when(span["end"] <= done["at"], done).otherwise(F.struct(
+            span["end"].alias("at"), F.concat(done["parts"], F.array(before, mark(span, length))).alias("parts")
         ))
 
-    return F.concat(terms(before, hit["start"] - F.length(before)), terms(after, hit["end"]))
+    def rest(done: Column) -> Column:
+        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+
+    return F.aggregate(spans, start, add, rest)
 
 
 def found_entities(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, text_key, spans, near) per row: protected entities and the terms beside them."""
+    """(row, doc_id, text_key, spans, entities, rest) per row; ``rest`` is the text with spaces over its entities."""
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text")
     )
@@ -97,34 +104,48 @@ def found_entities(docs: DataFrame) -> DataFrame:
         f"{kind}_hits": F.when(F.contains("text", F.lit(needs)), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(nothing)
         for kind, (needs, pattern) in KINDS.items()
     })
-    places = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+    places = "array<struct<start:int,end:int,value:string>>"
     rows = rows.withColumns({
         kind: F.when(F.size(f"{kind}_hits") > 0, F.filter(
             cut_at(F.col("text"), pattern, F.col(f"{kind}_hits")), lambda hit: accepted(kind, hit["value"])
         )).otherwise(F.expr(f"cast(array() as {places})"))
         for kind, (_, pattern) in KINDS.items()
-    }).select("row", "doc_id", "text_key", *KINDS)
+    }).select("row", "doc_id", "text_key", "text", *KINDS)
     spans = [
         F.transform(kind, lambda h: F.struct(h["start"].alias("start"), F.lit(n).alias("order"), h["end"].alias("end"), F.lit(kind).alias("kind")))
         for n, kind in enumerate(KINDS)
     ]
-    near = [F.flatten(F.transform(kind, lambda h: _near_terms(h, kind))) for kind in KINDS]
-    return rows.select("row", "doc_id", "text_key", F.array_sort(F.concat(*spans)).alias("spans"), F.concat(*near).alias("near"))
-
-
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(entity, term, share): terms and the share of the entity's information that they give away."""
-    near = found.select("row", "text_key", F.inline("near"))
-    together = near.select("row", "text_key", "entity", "term").distinct().groupBy("entity", "term", "text_key").agg(F.count(F.lit(1)).alias("n"))
-    together = together.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= MIN_TEXTS)
-    entities = near.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))
-    terms = docs.select(F.explode(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))).alias("term"))
-    terms = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    entities = [F.transform(kind, lambda h: _entity(kind, h["value"])) for kind in KINDS]
+    rows = rows.select("row", "doc_id", "text_key", "text", F.array_sort(F.concat(*spans)).alias("spans"), F.array_distinct(F.concat(*entities)).alias("entities"))
+    rest = F.when(F.size("spans") == 0, F.col("text")).otherwise(replaced(F.col("text"), F.col("spans"), lambda span, length: F.repeat(F.lit(" "), length)))
+    return rows.select("row", "doc_id", "text_key", "spans", "entities", rest.alias("rest"))
+
+
+def _terms(text: str) -> Column:
+    """The different terms of a text, as numbers."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w)))
+
+
+def revealing_terms(found: DataFrame) -> DataFrame:
+    """(term, share): terms and the largest share of an entity's information that they give away."""
+    held = found.where(F.size("entities") > 0)
+    texts = held.groupBy("text_key").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")).select("row", "copies")
+    entities = held.select("row", F.explode("entities").alias("entity")).join(texts, "row")
+    entities = entities.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count(F.lit(1)).alias("texts"))
+    # An entity in fewer texts shares too few with any term.
+    entities = entities.where(F.col("texts") >= MIN_TEXTS).select("entity", "n_entity")
+    shared = held.select("row", F.explode("entities").alias("entity")).join(texts, "row").join(entities.select("entity"), "entity")
+    shared = shared.groupBy("row", "copies").agg(F.collect_list("entity").alias("shared"))
+    pairs = held.select("row", "rest").join(shared, "row").select("copies", "shared", F.explode(_terms("rest")).alias("term"))
+    together = pairs.select("copies", "term", F.explode("shared").alias("entity")).groupBy("entity", "term").agg(
+        F.sum("copies").alias("n_both"), F.count(F.lit(1)).alias("texts")
+    ).where(F.col("texts") >= MIN_TEXTS)
+    terms = found.select(F.explode(_terms("rest")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     everything = F.lit(float(max(found.count(), 1)))
     told = F.ln(everything * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
     share = told / F.greatest(F.ln(everything / F.col("n_entity")), F.lit(1e-9))
-    return together.join(entities, "entity").join(terms, "term").select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE_AT)
+    known = together.join(entities, "entity").join(terms, "term").select("term", share.alias("share"))
+    return known.where(F.col("share") >= GENERALISE_AT).groupBy("term").agg(F.max("share").alias("share"))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -138,33 +159,30 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     path = fresh_dir(docs.sparkSession, "personal-data")
     found_entities(docs).write.parquet(path)  # fixes the row numbers
     found = docs.sparkSession.read.parquet(path)
-    revealing = revealing_terms(docs, found)
-    general = (F.col("share") < REMOVE_AT).cast("int")
-    marked = found.select("row", F.inline("near")).join(revealing, ["entity", "term"]).groupBy("row", "start", "end").agg(F.min(general).alias("general"))
-    more = marked.groupBy("row").agg(F.collect_list(F.struct(
-        "start", (F.col("general") + len(KINDS)).alias("order"), "end",
-        F.when(F.col("general") == 0, TERM_KINDS[0]).otherwise(TERM_KINDS[1]).alias("kind"),
-    )).cast(SPAN).alias("more"))
+    path = fresh_dir(docs.sparkSession, "revealing-terms")
+    revealing_terms(found).write.parquet(path)
+    revealing = docs.sparkSession.read.parquet(path)
+    words = found.select("row", F.explode(F.array_distinct(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0)))).alias("word"))
+    told = words.withColumn("term", F.xxhash64(F.lower("word"))).join(revealing, "term").groupBy("row").agg(
+        F.collect_list("word").alias("words"), F.collect_list(F.when(F.col("share") < REMOVE_AT, F.col("word"))).alias("general")
+    )
+    # Terms are letters and digits only, so they stand for themselves in a pattern.
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("words", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    places = cut_at(F.col("rest"), F.col("pattern"), F.regexp_extract_all("rest", F.col("pattern"), F.lit(0)))
+    general = lambda hit: F.array_contains("general", hit["value"])
+    more = F.when(F.col("pattern").isNotNull(), F.transform(places, lambda hit: F.struct(
+        hit["start"].alias("start"), (general(hit).cast("int") + len(KINDS)).alias("order"), hit["end"].alias("end"),
+        F.when(general(hit), TERM_KINDS[1]).otherwise(TERM_KINDS[0]).alias("kind"),
+    )).cast(SPAN)).alias("more")
+    marked = found.join(told.withColumn("pattern", pattern), "row", "left").select("doc_id", "text_key", "spans", more)
     spans = F.array_sort(F.concat(F.col("spans").cast(SPAN), F.coalesce("more", F.expr(f"cast(array() as {SPAN})"))))
-    return found.join(more, "row", "left").select("doc_id", "text_key", spans.alias("spans"))
+    return marked.select("doc_id", "text_key", spans.alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
     """``text`` with entities replaced by their kind, revealing terms removed or generalised."""
-    start = F.expr("cast(struct(0, array()) as struct<at:int,parts:array<string>>)")
-
-    def add(done: Column, span: Column) -> Column:
-        mark = F.when(span["kind"] == TERM_KINDS[0], "").when(span["kind"] == TERM_KINDS[1], "[word]").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        before = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        # A span inside the one before it has gone with it.
-        return F.when(span["end"] <= done["at"], done).otherwise(F.struct(
-            span["end"].alias("at"), F.concat(done["parts"], F.array(before, mark)).alias("parts")
-        ))
-
-    def rest(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-
-    return F.aggregate(spans, start, add, rest)
+    marks = lambda span, _: F.when(span["kind"] == TERM_KINDS[0], "").when(span["kind"] == TERM_KINDS[1], "[word]").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+    return replaced(text, spans, marks)
 
 
 def sanitised_documents(docs: DataFrame) -> DataFrame:
