@@ -8,7 +8,8 @@ with equal surroundings are repeated as a whole.  What remains are the borders
 of repeats: the windows there are cut into short runs that share all but a few
 bytes, and runs with the same shared bytes meet in one block, where a suffix
 order over bytes (the shared part is one symbol) shows which windows also start
-elsewhere.
+elsewhere.  Shared bytes with more runs than a block holds have their windows
+counted one by one over all tasks instead.
 """
 
 from __future__ import annotations
@@ -96,6 +97,21 @@ def repeated_windows(rows: list[dict]) -> np.ndarray:
     return repeated_starts(symbols.ravel(), RUN).reshape(symbols.shape)[:, :RUN]
 
 
+def counted_windows(runs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, start, end): windows of different ``runs`` that also start in another run."""
+    spark, side, window = runs.sparkSession, RUN - 1, F.col("window")
+    windows = runs.withColumn("window", F.explode(F.sequence(F.lit(0), F.lit(side)))).where(
+        (F.length("left") >= side - window) & (F.length("right") >= window)
+    ).withColumns({
+        "before": F.substring("left", F.length("left") - side + window + 1, side - window), "after": F.substring("right", F.lit(1), window)
+    })
+    same = ["shared", "window", "before", "after"]
+    path = fresh_dir(spark, "counted-windows")
+    windows.groupBy(*same).count().where("count > 1").select(*same).write.parquet(path)
+    start = F.col("start") + window
+    return windows.join(spark.read.parquet(path), same).select("doc_id", "text_key", start.alias("start"), (start + LENGTH).alias("end"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, start, end): bytes inside windows of ``LENGTH`` that also start elsewhere."""
     spark = docs.sparkSession
@@ -167,9 +183,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield spans()
 
-    met = distinct.repartition("shared").sortWithinPartitions("shared")
+    path = fresh_dir(spark, "crowded-strings")
+    runs.groupBy("shared").count().where(F.col("count") > BLOCK_STRINGS).select("shared").write.parquet(path)
+    crowded = spark.read.parquet(path)
+    met = distinct.join(crowded, "shared", "left_anti").repartition("shared").sortWithinPartitions("shared")
     partly = met.mapInArrow(compare, "doc_id long, text_key long, start int, end int")
-    return whole.unionAll(equal).unionAll(partly)
+    return whole.unionAll(equal).unionAll(partly).unionAll(counted_windows(distinct.join(crowded, "shared", "left_semi")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
