@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from delaylake.llm.near_duplicates import MIX, scramble
 from delaylake.session import fresh_dir
@@ -46,12 +47,17 @@ def repeated_words(words: list[bytes], width: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def line_key(line: bytes, host: str | None) -> bytes:
+    """Digest of a line of a host, without regard to case and outer white space."""
+    prefix = b"\x00" if host is None else b"\x01" + host.encode() + b"\x00"
+    return xxhash.xxh3_128_digest(prefix + line.strip().lower())
+
+
 def measures(text: str, host: str | None) -> tuple:
     """Counts of one text, and (hash, words) of its distinct lines with a word."""
     raw = text.encode()
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    prefix = b"\x00" if host is None else b"\x01" + host.encode() + b"\x00"
     content: dict[bytes, int] = {}
     for line in lines:
         key = line.strip().lower()
@@ -59,7 +65,7 @@ def measures(text: str, host: str | None) -> tuple:
     return (
         len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)), repeated_words(words),
-        [{"line": xxhash.xxh3_128_digest(prefix + line), "words": n} for line, n in content.items()],
+        [{"line": line_key(line, host), "words": n} for line, n in content.items()],
     )
 
 
@@ -85,6 +91,36 @@ def measured(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(measure, f"row long, doc_id long, text_key long, {counts}, lines array<struct<line:binary,words:long>>")
 
 
+def frequent_lines(lines: DataFrame, max_line_docs: int) -> DataFrame:
+    """(line): those of ``lines(line, text_key)`` that more than ``max_line_docs`` different texts hold."""
+    return lines.select("line", "text_key").distinct().groupBy("line").count().where(F.col("count") > max_line_docs).select("line")
+
+
+@F.arrow_udf(StringType())
+def _other_lines(texts: pa.Array, hosts: pa.Array, gone: pa.Array) -> pa.Array:
+    left = []
+    for text, host, keys in zip(texts.to_pylist(), hosts.to_pylist(), gone.to_pylist()):
+        if text and keys:
+            dropped = set(keys)
+            text = b"\n".join(x for x in text.encode().split(b"\n") if line_key(x, host) not in dropped).decode()
+        left.append(text)
+    return pa.array(left, pa.string())
+
+
+def without_frequent_lines(docs: DataFrame, max_line_docs: int = MAX_LINE_DOCS) -> DataFrame:
+    """``docs`` with the lines that are frequent at their source taken out of ``text``.
+
+    What is left holds the ``own_words`` of ``judged_documents``.  NULL texts stay NULL.
+    """
+    path = fresh_dir(docs.sparkSession, "frequent-lines")
+    measured(docs).select("text_key", F.inline("lines")).select("text_key", "line").distinct().write.parquet(path)
+    lines = docs.sparkSession.read.parquet(path)
+    # The keys hold the source, so equal texts of several sources can share a list.
+    gone = lines.join(frequent_lines(lines, max_line_docs), "line").groupBy(F.col("text_key").alias("_text_key")).agg(F.collect_set("line").alias("_gone"))
+    keyed = docs.withColumn("_text_key", F.xxhash64("text")).join(gone, "_text_key", "left")
+    return keyed.withColumn("text", _other_lines("text", F.col("source").cast("string"), "_gone")).select(*docs.columns)
+
+
 def judged_documents(docs: DataFrame, max_line_docs: int = MAX_LINE_DOCS) -> DataFrame:
     """Per document: its measures, ``own_words``, ``base_failed`` and ``kept``.
 
@@ -98,8 +134,7 @@ def judged_documents(docs: DataFrame, max_line_docs: int = MAX_LINE_DOCS) -> Dat
     measured(docs).write.parquet(path)  # fixes the row numbers; texts are read once
     rows = docs.sparkSession.read.parquet(path)
     lines = rows.select("row", "text_key", F.inline("lines"))
-    frequent = lines.select("line", "text_key").distinct().groupBy("line").count().where(F.col("count") > max_line_docs)
-    furniture = lines.join(frequent.select("line"), "line").groupBy("row").agg(F.sum("words").alias("shared_words"))
+    furniture = lines.join(frequent_lines(lines, max_line_docs), "line").groupBy("row").agg(F.sum("words").alias("shared_words"))
     own = F.col("n_words") - F.coalesce("shared_words", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     depleted = (F.col("own_words") < MIN_WORDS) | (100 * F.col("own_words") < MIN_OWN_PERCENT * F.col("n_words"))
