@@ -26,10 +26,14 @@ def lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates: the one with the smallest id.
 
-    Rows with equal id and text are one document.
+    Rows with equal id and text are one document.  Rows without an id come last,
+    and the hash of the text decides between equal ids.
     """
     groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id", "text_key").alias("_kept_row")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    kept = groups.where(F.col("group").isNotNull()).groupBy("group").agg(first).select("first.doc_id", "first.text_key")
+    alone = groups.where(F.col("group").isNull()).select("doc_id", "text_key").distinct()
+    kept = kept.unionAll(alone).select(F.struct("doc_id", "text_key").alias("_kept_row"))
     keyed = docs.withColumn("_kept_row", F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")))
     return keyed.join(kept, "_kept_row").dropDuplicates(["_kept_row"]).select(*docs.columns)
 

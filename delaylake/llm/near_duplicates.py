@@ -156,7 +156,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, text_key, n_shingles, component_id) for every row of ``docs(doc_id, text)``.
+    """(doc_id, text_key, n_shingles, component_id, group) for every row of ``docs(doc_id, text)``.
 
     Documents are linked when their shingle sets share at least ``percent`` of
     their union; ``component_id`` is the smallest ``doc_id`` reachable by links.
@@ -164,7 +164,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     their own id.  Rows that repeat a text under several ids, or an id with
     several texts, are documents of their own.  A NULL ``doc_id`` is never the
     smallest; a group of such rows alone has a NULL component.  ``text_key``
-    tells rows of one id apart (xxhash64 of the text).
+    tells rows of one id apart (xxhash64 of the text).  ``group`` is equal for
+    the rows of one group, and NULL for texts without words, which have none.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "signatures")
@@ -211,11 +212,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     linked = components(links.unionAll(verified(across, sets, percent)))
 
     lowest = linked.join(nodes, "node").groupBy("root").agg(F.min("lowest").alias("lowest"))
-    named = linked.join(lowest, "root").select("node", F.col("lowest").alias("linked_id"))
-    named = nodes.join(named, "node", "left").select("node", F.coalesce("linked_id", "lowest").alias("component_id"))
+    named = linked.join(lowest, "root").select("node", "root", F.col("lowest").alias("linked_id"))
+    named = nodes.join(named, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("group"), F.when(F.col("root").isNull(), F.col("lowest")).otherwise(F.col("linked_id")).alias("component_id")
+    )
     return rows.join(named, "node", "left").select(
         "doc_id", "text_key", "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "group",
     )
 
 
