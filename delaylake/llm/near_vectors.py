@@ -170,23 +170,8 @@ def audited_recall(vectors: DataFrame, found: DataFrame, threshold: float) -> fl
     return seen[0] / seen[1] if seen[1] else 1.0
 
 
-def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, min_recall: float = MIN_RECALL) -> DataFrame:
-    """Per row of ``embeddings(vec_id, embedding)``: links, component and whether it is the one that stays.
-
-    ``n_links`` counts the other rows at a cosine of ``threshold`` or more,
-    ``component_id`` is the smallest ``vec_id`` reachable.  Vectors that are
-    NULL, zero, hold NULL or non-finite components, or differ in length from
-    most, link with nothing; so do rows without ``vec_id``.  Repeated rows are
-    vectors of their own.  Other columns are ignored.
-    """
-    given = embeddings.select("vec_id", "embedding").withColumn("node", F.xxhash64("embedding"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    sound = given.where(usable)
-    lengths = sound.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = lengths["width"] if lengths else 0
-    usable = usable & (F.size("embedding") == width)
-    sound = given.where(usable)
+def linked_of_length(sound: DataFrame, width: int, threshold: float, min_recall: float) -> DataFrame:
+    """(vec_id, n_links, component_id) per row of ``sound(vec_id, embedding, node)``, all of length ``width``."""
     classes = sound.groupBy("node").agg(F.min("vec_id").alias("lowest"), F.count(F.lit(1)).alias("copies"), F.min("embedding").alias("embedding"))
     vectors = cut_lineage(classes)
 
@@ -211,6 +196,23 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, min_recall: f
     placed = vectors.join(roots.join(lowest, "root"), "node", "left").join(found, "node", "left").select(
         "node", F.coalesce("component", "lowest").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n")
     )
-    alone = given.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    linked = sound.select("vec_id", "node").join(placed, "node").select("vec_id", F.col("n").alias("n_links"), F.col("component").alias("component_id"))
-    return linked.unionAll(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return sound.select("vec_id", "node").join(placed, "node").select("vec_id", F.col("n").alias("n_links"), F.col("component").alias("component_id"))
+
+
+def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, min_recall: float = MIN_RECALL) -> DataFrame:
+    """Per row of ``embeddings(vec_id, embedding)``: links, component and whether it is the one that stays.
+
+    ``n_links`` counts the other rows at a cosine of ``threshold`` or more,
+    ``component_id`` is the smallest ``vec_id`` reachable.  Vectors that are
+    NULL, zero, or hold NULL or non-finite components link with nothing; so do
+    rows without ``vec_id``.  Vectors link with others of their length only.  Repeated rows are
+    vectors of their own.  Other columns are ignored.
+    """
+    given = embeddings.select("vec_id", "embedding").withColumn("node", F.xxhash64("embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    usable = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    sound = given.where(usable).withColumn("width", F.size("embedding"))
+    linked = given.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for (width,) in sound.select("width").distinct().orderBy("width").collect():
+        linked = linked.unionAll(linked_of_length(sound.where(F.col("width") == width), width, threshold, min_recall))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
