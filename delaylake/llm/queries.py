@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaylake.llm import (
     bpe,
+    centroid_clusters,
     mixing,
     near_duplicates,
     near_vectors,
@@ -16,6 +17,8 @@ from delaylake.llm import (
     quality_rules,
     repeated_lines,
     repeated_text,
+    sharding,
+    whitening,
 )
 from delaylake.session import read_table
 
@@ -70,3 +73,18 @@ def token_ids(spark: SparkSession, root: str, vocabulary: str | None = None) ->
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return bpe.token_digests(read_table(spark, root, "documents"), path)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document and its place there; equal texts stay together."""
+    return sharding.shard_slots(read_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 40 fitted centroids for every embedding."""
+    return centroid_clusters.clustered_vectors(read_table(spark, root, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Uncorrelated components of unit variance for every embedding."""
+    return whitening.whitened_rows(read_table(spark, root, "embeddings"))
