@@ -41,8 +41,8 @@ def station_daily_delay(delays: DataFrame) -> DataFrame:
     )
 
 
-def delay_propagation(delays: DataFrame) -> DataFrame:
-    """Delay gained since the previous reporting station of the same run.
+def consecutive_reports(delays: DataFrame) -> DataFrame:
+    """Every reported delay with the previous reporting station of the same run.
 
     The window is one train-day, so its size is bounded by a route's stops.
     """
@@ -51,11 +51,17 @@ def delay_propagation(delays: DataFrame) -> DataFrame:
     out = reported.select(
         "train_no", "date", "station_seq", "station", "delay_min",
         F.lag("station_seq").over(w).alias("prev_station_seq"),
+        F.lag("station").over(w).alias("prev_station"),
         (F.col("delay_min") - F.lag("delay_min").over(w)).alias("gained_min"),
     )
     return out.where(F.col("prev_station_seq").isNotNull())
 
 
+def delay_propagation(delays: DataFrame) -> DataFrame:
+    """Delay gained since the previous reporting station of the same run."""
+    return consecutive_reports(delays).drop("prev_station")
+
+
 def monthly_punctuality(delays: DataFrame, threshold: float = ON_TIME_MINUTES) -> DataFrame:
     """Share of each train's reported station-days per month within ``threshold``."""
     reported = delays.where(F.col("delay_min").isNotNull())

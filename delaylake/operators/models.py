@@ -181,7 +181,10 @@ def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFram
     )
 
 
-def delay_forecast(delays: DataFrame, horizon_days: int = 7, half_life_days: float = 28.0) -> DataFrame:
+HALF_LIFE_DAYS = 28.0
+
+
+def delay_forecast(delays: DataFrame, horizon_days: int = 7, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Seasonal forecast of each train's delay per stop for the days after its history.
 
     The forecast for a day is the stop's weighted mean delay on the same weekday,

@@ -24,8 +24,8 @@ MEASURES = {
 WEATHER_COLUMNS = ["train_no", "date", *MEASURES, "weather_code"]
 
 
-def weather_daily(weather_responses: DataFrame) -> DataFrame:
-    """One row per usable response and index of ``daily.time``.
+def weather_daily(weather_responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per usable response and index of ``daily.time``, with the response's ``extra`` columns.
 
     Each response's arrays are zipped by index into one struct per day before
     exploding, so an output row carries only its own day (exploding the whole
@@ -34,7 +34,7 @@ def weather_daily(weather_responses: DataFrame) -> DataFrame:
     past the length of ``time`` are never read.
     """
     d = literals.keep_rows(
-        weather_source.decoded(weather_responses), F.col("reason").isNull() & F.col("daily").isNotNull()
+        weather_source.decoded(weather_responses, extra), F.col("reason").isNull() & F.col("daily").isNotNull()
     )
     daily = F.col("daily")
 
@@ -47,7 +47,7 @@ def weather_daily(weather_responses: DataFrame) -> DataFrame:
     days = F.transform(daily["time"], day)
     # inline_outer: a plain generator would get an inferred size filter pushed
     # below the decoding; the padding row of an empty array has no day index.
-    out = d.select("request_id", "train_no", "requested_at", F.inline_outer(days))
+    out = d.select("request_id", "train_no", "requested_at", *extra, F.inline_outer(days))
     return out.where(F.col("_i").isNotNull()).drop("_i")
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylake.schemas import schema
-from delaylake.operators import catalog, daily, geo, merge, series, stats
+from delaylake.operators import accuracy, catalog, daily, geo, impact, merge, series, stats
 from delaylake.session import fresh_dir, read_table
 from delaylake.sinks import tables
 from delaylake.sources import catalog as catalog_source
@@ -98,6 +98,28 @@ def gazetteer_coverage(spark: SparkSession, root: str) -> DataFrame:
     return geo.gazetteer_coverage(_delays(spark, root), gaz)
 
 
+def section_delay_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    gaz = gazetteer.gazetteer_scan(read_table(spark, root, "station_features"))
+    return impact.section_delay_hotspots(_delays(spark, root), gaz)
+
+
+def festival_delay_effect(spark: SparkSession, root: str, festivals=impact.FESTIVALS) -> DataFrame:
+    return impact.festival_delay_effect(train_daily_delay(spark, root), festivals)
+
+
+def run_forecast_accuracy(delays: DataFrame, out_dir: str) -> DataFrame:
+    """Write each stop's forecast errors and the verdict over all stops; returns the errors."""
+    tables.overwrite(accuracy.delay_forecast_accuracy(delays), f"{out_dir}/forecast_accuracy")
+    errors = delays.sparkSession.read.parquet(f"{out_dir}/forecast_accuracy")
+    tables.overwrite(accuracy.forecast_verdict(errors), f"{out_dir}/forecast_verdict")
+    return errors
+
+
+def delay_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the weekday forecast against the days that came later, per train and stop."""
+    return run_forecast_accuracy(_delays(spark, root), fresh_dir(spark, "forecast_accuracy"))
+
+
 def stale_trains(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     pages = read_table(spark, root, "page_fetches")
     entries = catalog_source.catalog_scan(read_table(spark, root, "catalog_files"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylake.operators import daily, merge, models, stats
+from delaylake.operators import daily, impact, merge, models, nearby, stats
 from delaylake.operators import weather as weather_ops
-from delaylake.session import read_table
+from delaylake.session import cut_lineage, read_table
+from delaylake.sources import gazetteer
 
 
 def _delays(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +50,18 @@ def delay_weather_regression(spark: SparkSession, root: str) -> DataFrame:
     return models.delay_weather_regression(_daily(spark, root), _weather(spark, root))
 
 
+def station_weather_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return impact.station_weather_exposure(_delays(spark, root), _weather(spark, root))
+
+
+def stop_weather_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every delay with the weather near its own stop instead of at the train's origin."""
+    weather = weather_ops.weather_daily(read_table(spark, root, "weather_responses"), ("latitude", "longitude"))
+    gaz = gazetteer.gazetteer_scan(read_table(spark, root, "station_features"))
+    # The delays are used to list the stops' days and again for the result.
+    return nearby.stop_weather_join(cut_lineage(_delays(spark, root)), weather, gaz)
+
+
 def delay_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
     return models.delay_risk_classifier(_daily(spark, root), _weather(spark, root), _delays(spark, root))
 

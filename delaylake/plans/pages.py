@@ -102,6 +102,10 @@ def rejects_ledger(spark: SparkSession, root: str) -> DataFrame:
     return audit.rejects_ledger(_pages(spark, root))
 
 
+def page_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return audit.page_rejects(_pages(spark, root))
+
+
 def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return audit.summary_reconcile(_pages(spark, root))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delaylake.schemas import schema
@@ -85,6 +86,31 @@ def weather_plan_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/weather_requests")
 
 
+def run_weather_refresh(spark: SparkSession, root: str, out_dir: str) -> dict:
+    """Write requests for the days that have delays but no weather yet, and the trains that cannot be asked for.
+
+    Once all requests are answered in full, the next run plans nothing.
+    """
+    pages = read_table(spark, root, "page_fetches")
+    days = merge.delay_history(pages).select("train_no", "date")
+    spans = cut_lineage(geo.missing_weather_runs(days, weather_history(spark, root)))
+    coords = cut_lineage(origin_coords(spark, root))
+    placed = coords.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    requests = spans.join(placed, "train_no").select("train_no", "station", "lat", "lon", "start_date", "end_date", "missing_days")
+    n = tables.overwrite(requests, f"{out_dir}/weather_requests")
+    tables.overwrite(geo.weather_params(requests), f"{out_dir}/weather_params")
+    rejects = spans.join(placed, "train_no", "left_anti").groupBy("train_no").agg(F.sum("missing_days").alias("missing_days"))
+    rejected = tables.overwrite(rejects.withColumn("reason", F.lit("no_coords")), f"{out_dir}/weather_rejects")
+    return {"requests": n, "rejected": rejected}
+
+
+def weather_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plan weather for days that lack it, so that new and failed trains catch up; returns the requests."""
+    out = fresh_dir(spark, "weather_refresh")
+    run_weather_refresh(spark, root, out)
+    return spark.read.parquet(f"{out}/weather_requests")
+
+
 def weather_response_scan(spark: SparkSession, root: str) -> DataFrame:
     return weather_source.weather_response_scan(_responses(spark, root))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ LANDING_TABLES = (
 )
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landing table stored as ``<root>/<name>.parquet``."""
+def read_table(spark: SparkSession, root: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One landing table: ``<root>/<name>.parquet``, or ``root[name]`` when the tables are given themselves."""
+    if isinstance(root, Mapping):
+        return root[name]
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -32,15 +32,15 @@ BODY_TYPE = f"struct<daily:string,{CORRUPT}:string>"
 DAILY_TYPE = "struct<" + ",".join(f"{a}:string" for a in DAILY_ARRAYS) + ">"
 
 
-def decoded(weather_responses: DataFrame) -> DataFrame:
+def decoded(weather_responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Responses with the decoded body and a ``reason`` for unusable ones.
 
     ``reason`` is 'failed_status' (no 2xx response), 'no_body', 'bad_json'
-    or NULL for a usable response.
+    or NULL for a usable response.  ``extra`` columns are kept.
     """
     body = F.from_json(F.col("body"), BODY_TYPE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     out = spread(weather_responses).select(
-        "request_id", "train_no", "requested_at", "status", "body", body.alias("b")
+        "request_id", "train_no", "requested_at", "status", *extra, "body", body.alias("b")
     )
     ok_status = F.coalesce(F.col("status").between(200, 299), F.lit(False))
     reason = (
@@ -49,9 +49,9 @@ def decoded(weather_responses: DataFrame) -> DataFrame:
         .when(F.col("b").isNull() | F.col("b")[CORRUPT].isNotNull(), F.lit("bad_json"))
     )
     texts = F.when(F.col("b.daily").startswith("{"), F.from_json(F.col("b.daily"), DAILY_TYPE))
-    out = out.select("request_id", "train_no", "requested_at", "status", texts.alias("d"), reason.alias("reason"))
+    out = out.select("request_id", "train_no", "requested_at", "status", *extra, texts.alias("d"), reason.alias("reason"))
     arrays = F.struct(*[F.from_json(F.col("d")[a], "array<string>").alias(a) for a in DAILY_ARRAYS])
-    return out.select("request_id", "train_no", "requested_at", "status",
+    return out.select("request_id", "train_no", "requested_at", "status", *extra,
                       F.when(F.col("d").isNotNull(), arrays).alias("daily"), "reason")
 
 

@@ -220,3 +220,21 @@ def test_rename_at_positions(spark, pos, ok):
         assert r.h[pos] == "N"
     else:
         assert r.h is None
+
+
+@pytest.mark.parametrize("entry", ['"train_no": 01234', '"distance_km": 1.2.3', '"distance_km": 5-', '"train_no": -'])
+def test_catalogue_with_an_invalid_number_gives_no_rows(spark, entry):
+    good = '{"categories": {"Mail": [{"train_no": "1", "distance_km": -1.50}]}}'
+    docs = [("bad", good.replace('"train_no": "1"', entry)), ("good", good)]
+    docs = spark.createDataFrame(docs, "path string, body string")
+    assert [(r.path, r.distance_km) for r in catalog_source.catalog_scan(docs).collect()] == [("good", "-1.50")]
+    assert [r.path for r in catalog_source.invalid_documents(docs).collect()] == ["bad"]
+
+
+def test_delay_rate_of_a_metric_that_is_no_number(spark):
+    cells = ["'5d'", "'0x1p3'", "'Infinity'", "'n/a'", "'4'", "null"]
+    names = ",".join(f"'m{i}'" for i in range(len(cells)))
+    body = with_scripts("[[{'type':'date'},{'label':'A'}],[new Date(2024,0,5),1],[new Date(2024,0,6),2],[new Date(2024,0,7),null]]",
+                        f"[['Stations',{names},'x'],['A',{','.join(cells)},1]]")
+    found = {r.metric: (r.value, r.running_days, r.rate) for r in audit.delay_rate(pages_df(spark, [("T_1", body)])).collect()}
+    assert found == {f"m{i}": (4.0, 2, 2.0) if i == 4 else (None, 2, None) for i in range(len(cells))}

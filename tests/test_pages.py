@@ -3,7 +3,7 @@
 from collections import Counter
 
 from delaylake.operators import pages as page_ops
-from delaylake.operators import series, summary
+from delaylake.operators import audit, series, summary
 from delaylake.session import read_table
 from delaylake.sources import pages as page_source
 
@@ -85,3 +85,33 @@ def test_rows_per_page_law(spark, tables_dir):
     valid = series.valid_rows(cand)
     per_row = sum(len(r.stations) for r in valid.collect())
     assert series.page_delays(df).count() == per_row
+
+
+def test_page_rejects_count_every_fault(spark, tables_dir):
+    pages = read_table(spark, tables_dir, "page_fetches")
+    expected = {}
+    for page in bf.ok_pages([r.asDict() for r in pages.collect()]):
+        summary_text, series_text = bf.payloads(page["body"])
+        faults = {}
+        table = bf.decode(summary_text)
+        if table is None:
+            faults["summary", "no_payload" if summary_text is None else "bad_json"] = 1
+        else:
+            header = table[0] if table and table[0] is not None else []
+            if "Stations" not in header or len(set(header)) != len(header):
+                faults["summary", "bad_header"] = 1
+            else:
+                faults["summary", "bad_width"] = sum(len(row) > len(header) for row in table[1:])
+        table = bf.decode(series_text, dates=True)
+        if table is None:
+            faults["series", "no_payload" if series_text is None else "bad_json"] = 1
+        else:
+            width = len(table[0]) if table else 0
+            rows = table[1:]
+            faults["series", "bad_width"] = sum(len(row) > width for row in rows)
+            faults["series", "bad_date"] = sum(bf.js_date(row[0] if row else None) is None for row in rows)
+            faults["series", "bad_number"] = sum(any(c is not None and bf.number(c) is None for c in row[1:width]) for row in rows)
+        expected |= {(page["fetch_id"], *k, bf.stem_train(page["path"])): n for k, n in faults.items() if n}
+    found = audit.page_rejects(pages).collect()
+    assert {(r.fetch_id, r.table_name, r.reason, r.train_no): r.rejected for r in found} == expected
+    assert len(found) == len(expected)
