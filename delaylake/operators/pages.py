@@ -16,18 +16,19 @@ from delaylake.sources import pages as page_source
 PAGE_KEYS = ["fetch_id", "path", "file_name", "train_no", "fetched_at"]
 
 
-def with_scripts(ok_rows: DataFrame) -> DataFrame:
-    """Replace the body by its non-comment, non-empty script bodies."""
-    return ok_rows.select(*PAGE_KEYS, html.script_bodies(F.col("body")).alias("scripts"))
+def with_scripts(ok_rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Replace the body by its non-comment, non-empty script bodies; ``extra`` columns are kept."""
+    return ok_rows.select(*PAGE_KEYS, *(extra or []), html.script_bodies(F.col("body")).alias("scripts"))
 
 
-def with_payloads(ok_rows: DataFrame) -> DataFrame:
+def with_payloads(ok_rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Cut both literals out of each page: first marker script, then the assignment."""
-    scripted = with_scripts(ok_rows)
+    scripted = with_scripts(ok_rows, extra)
     summary_script = html.first_with(F.col("scripts"), html.SUMMARY_MARKER)
     series_script = html.first_with(F.col("scripts"), html.SERIES_MARKER)
     return scripted.select(
         *PAGE_KEYS,
+        *(extra or []),
         literals.cut_literal(summary_script, literals.SUMMARY_LITERAL).alias("summary_payload"),
         literals.cut_literal(series_script, literals.SERIES_LITERAL).alias("series_payload"),
     )

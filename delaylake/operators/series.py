@@ -150,7 +150,13 @@ def fetch_long_rows(page_fetches: DataFrame, dedupe: bool = True) -> DataFrame:
     ok = page_ops.with_payloads(page_source.ok_page_rows(page_fetches)).select(*keys, "series_payload")
     if dedupe:
         ok = page_ops.one_per_fetch(ok)
-    dec = decoded(ok, keys)
+    return payload_long_rows(ok)
+
+
+def payload_long_rows(payloads: DataFrame) -> DataFrame:
+    """Long delay rows of series literals, with the keys of their fetches."""
+    keys = ["fetch_id", "train_no", "fetched_at"]
+    dec = decoded(payloads, keys)
     return long_rows(valid_rows(candidate_rows(dec, keys)), keys)
 
 

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from delaylake.schemas import schema
 from delaylake.operators import accuracy, catalog, daily, geo, impact, merge, series, stats
-from delaylake.session import fresh_dir, read_table
+from delaylake.operators import pages as page_ops
+from delaylake.session import cut_lineage, fresh_dir, read_table
 from delaylake.sinks import tables
+from delaylake.sinks.versions import VersionedTable
 from delaylake.sources import catalog as catalog_source
 from delaylake.sources import gazetteer
+from delaylake.sources import pages as page_source
 
-# Stored columns of the persistent delay table (month and bucket are folders).
+# Stored columns of the persistent delay table.
 DELAY_TABLE = schema(
     "train_no string, date date, station_seq int, station string, delay_min double, "
-    "fetch_id bigint, fetched_at timestamp, month string, bucket int"
+    "fetch_id bigint, fetched_at timestamp"
 )
 DELAY_COLUMNS = ["train_no", "date", "station_seq", "station", "delay_min", "fetch_id"]
 
@@ -28,14 +32,17 @@ def _delays(spark: SparkSession, root: str) -> DataFrame:
     return merge.delay_history(read_table(spark, root, "page_fetches"))
 
 
+def delay_table(spark: SparkSession, table_path: str) -> VersionedTable:
+    return VersionedTable(spark, table_path, DELAY_TABLE, merge.DELAY_KEY, merge.DELAY_ORDER)
+
+
 def merge_delays(spark: SparkSession, page_fetches: DataFrame, table_path: str) -> bool:
-    """Upsert the latest delay of every (train, date, stop) into the table at ``table_path``."""
-    rows = merge.delay_history(page_fetches, keep_order=True)
-    return tables.merge_latest(spark, rows, table_path, merge.DELAY_KEY, merge.DELAY_ORDER, DELAY_TABLE)
+    """Upsert the latest delay of every (train, date, stop); returns whether anything was newer."""
+    return delay_table(spark, table_path).merge(merge.delay_history(page_fetches, keep_order=True)) is not None
 
 
 def read_delay_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return tables.read_output(spark, table_path, DELAY_TABLE).select(*DELAY_COLUMNS)
+    return delay_table(spark, table_path).read().select(*DELAY_COLUMNS)
 
 
 def delay_history_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +52,47 @@ def delay_history_merge(spark: SparkSession, root: str) -> DataFrame:
     return read_delay_table(spark, path)
 
 
+def merge_landed_pages(payloads: DataFrame, table: VersionedTable, label: str) -> Row | None:
+    """Merge pages that the table has not taken in yet; returns the facts of its new version.
+
+    ``payloads`` holds fetch_id, train_no, fetched_at and the series literal.
+    Pages already merged are told by their ids, before any literal is decoded.
+    """
+    held = table.inputs().withColumnRenamed("input_id", "fetch_id")
+    new = cut_lineage(payloads.select("fetch_id").distinct().join(held, "fetch_id", "left_anti"))
+    if new.isEmpty():
+        return None
+    rows = series.payload_long_rows(payloads.join(new, "fetch_id", "left_semi"))
+    latest = merge.latest_per_key(rows, merge.DELAY_KEY, merge.DELAY_ORDER, ["station", "delay_min", "fetch_id", "fetched_at"])
+    return table.merge(latest, new.withColumnRenamed("fetch_id", "input_id"), label)
+
+
+def run_delay_versions(page_fetches: DataFrame, out_dir: str) -> DataFrame:
+    """Merge pages month by month of their landing; returns one row per version that the table has.
+
+    The pages are read once and their literals laid out by month.  A rerun
+    merges only what an interrupted run has left.
+    """
+    spark = page_fetches.sparkSession
+    month = F.date_format("landed_at", "yyyy-MM")
+    landed = page_ops.with_payloads(page_source.ok_page_rows(page_fetches), ["landed_at"]).select(
+        "fetch_id", "train_no", "fetched_at", "series_payload", month.alias("landed_month"))
+    staged = fresh_dir(spark, "landed_payloads")
+    landed.write.partitionBy("landed_month").parquet(staged)
+    table = delay_table(spark, out_dir)
+    payloads = spark.read.schema(landed.schema).parquet(staged)
+    for (name,) in payloads.select("landed_month").distinct().orderBy("landed_month").collect():
+        merge_landed_pages(payloads.where(F.col("landed_month") == name), table, name)
+    return table.facts()
+
+
+def delay_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Grow a new delay table by one complete version per month of landed pages."""
+    facts = run_delay_versions(read_table(spark, root, "page_fetches"), fresh_dir(spark, "delay_versions"))
+    return facts.select("version", F.col("label").alias("month"), F.col("new_inputs").alias("new_pages"),
+                        "inserted_rows", "updated_rows", "total_rows")
+
+
 def train_daily_delay(spark: SparkSession, root: str) -> DataFrame:
     return daily.train_daily_delay(_delays(spark, root))
 

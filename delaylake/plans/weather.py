@@ -11,6 +11,7 @@ from delaylake.operators import geo, merge, series, summary
 from delaylake.operators import weather as weather_ops
 from delaylake.session import cut_lineage, fresh_dir, read_table
 from delaylake.sinks import tables
+from delaylake.sinks.versions import VersionedTable
 from delaylake.sources import gazetteer
 from delaylake.sources import pages as page_source
 from delaylake.sources import weather as weather_source
@@ -20,10 +21,7 @@ WEATHER_TABLE = schema(
     "precipitation_sum double, rain_sum double, wind_speed double, wind_gust double, humidity double, "
     "weather_code int"
 )
-MERGED_WEATHER_TABLE = StructType(
-    WEATHER_TABLE.fields
-    + schema("request_id bigint, requested_at timestamp, month string, bucket int").fields
-)
+MERGED_WEATHER_TABLE = StructType(WEATHER_TABLE.fields + schema("request_id bigint, requested_at timestamp").fields)
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +122,10 @@ def weather_history(spark: SparkSession, root: str) -> DataFrame:
     return weather_ops.weather_history(_responses(spark, root))
 
 
+def weather_table(spark: SparkSession, table_path: str) -> VersionedTable:
+    return VersionedTable(spark, table_path, MERGED_WEATHER_TABLE, merge.WEATHER_KEY, merge.WEATHER_ORDER)
+
+
 def merge_weather(spark: SparkSession, responses: DataFrame, table_path: str) -> bool:
     """Upsert daily weather into the persistent table, latest response winning."""
     rows = weather_ops.weather_daily(responses)
@@ -131,17 +133,14 @@ def merge_weather(spark: SparkSession, responses: DataFrame, table_path: str) ->
         rows, merge.WEATHER_KEY, merge.WEATHER_ORDER,
         [c for c in weather_ops.WEATHER_COLUMNS if c not in merge.WEATHER_KEY] + ["request_id", "requested_at"],
     )
-    return tables.merge_latest(spark, latest, table_path, merge.WEATHER_KEY, merge.WEATHER_ORDER,
-                               MERGED_WEATHER_TABLE)
+    return weather_table(spark, table_path).merge(latest) is not None
 
 
 def weather_history_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge all responses into a persistent weather table and return its rows."""
     path = fresh_dir(spark, "weather_history")
     merge_weather(spark, _responses(spark, root), path)
-    return tables.read_output(spark, path, MERGED_WEATHER_TABLE).select(
-        *weather_ops.WEATHER_COLUMNS, "request_id"
-    )
+    return weather_table(spark, path).read().select(*weather_ops.WEATHER_COLUMNS, "request_id")
 
 
 def run_weather_load(spark: SparkSession, responses: DataFrame, out_dir: str, mode: str = "once") -> dict:

@@ -4,9 +4,8 @@
   rewritten or duplicated, so a rerun adds nothing.
 * ``write_once``: write only when the target holds no committed table and there are rows.
 * ``overwrite``: replace a final table in full and count the rows written.
-* ``merge_latest``: upsert by key, latest observation winning.  Only the
-  partitions that receive a newer row are rewritten (dynamic partition
-  overwrite), so the cost of a merge follows the new data, not the table.
+
+Tables that grow by merges are in ``versions``.
 """
 
 from __future__ import annotations
@@ -18,27 +17,12 @@ from pyspark.sql.types import StructType
 from delaylake.schemas import schema
 from delaylake.session import cut_lineage, path_exists
 
-# Buckets of train numbers inside each month partition of a merged table.  A
-# merge rewrites the (month, bucket) folders that receive newer rows, so pick
-# it to keep one folder near a gigabyte at the table's size; the session
-# setting ``delaylake.merge.buckets`` overrides the default.
-MERGE_BUCKETS = 16
-BUCKETS_SETTING = "delaylake.merge.buckets"
-
 
 def has_output(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a committed table."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds any data file, committed or not."""
-    if not path_exists(spark, path):
-        return False
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return not files.select("path").isEmpty()
-
-
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table with a declared schema (partition columns stay as declared)."""
     if not path_exists(spark, path):
@@ -104,51 +88,3 @@ def overwrite(rows: DataFrame, path: str, fmt: str = "parquet", rename: dict | N
     else:
         writer.parquet(path)
     return int(obs.get["n"])
-
-
-def _partitioned(rows: DataFrame) -> DataFrame:
-    buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(MERGE_BUCKETS)))
-    return rows.withColumn("month", F.date_format("date", "yyyy-MM")).withColumn(
-        "bucket", F.pmod(F.xxhash64("train_no"), F.lit(buckets)).cast("int")
-    )
-
-
-MERGE_PARTS = ["month", "bucket"]
-
-
-def merge_latest(
-    spark: SparkSession, rows: DataFrame, path: str, keys: list[str], order: list[str], schema: StructType
-) -> bool:
-    """Upsert ``rows`` into the table at ``path``: per key the latest ``order`` wins.
-
-    ``rows`` must carry every column of ``schema`` except the partition
-    columns, and hold at most one row per key.  Returns whether anything was
-    written; a rerun with nothing newer writes nothing.
-    """
-    incoming = _partitioned(rows)
-    if not has_data(spark, path):
-        incoming.repartition(*MERGE_PARTS).write.mode("overwrite").partitionBy(*MERGE_PARTS).parquet(path)
-        return True
-    existing = read_output(spark, path, schema)
-    parts = incoming.select(*MERGE_PARTS).distinct()
-    current = existing.join(parts, MERGE_PARTS, "left_semi")
-    old = current.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in order])
-    newer = F.struct(*[F.col(c) for c in order]) > F.struct(*[F.col(f"_old_{c}") for c in order])
-    changed = incoming.join(old, keys, "left").where(F.col(f"_old_{order[0]}").isNull() | newer)
-    changed = cut_lineage(changed.select(*incoming.columns))
-    if changed.isEmpty():
-        return False
-    touched = changed.select(*MERGE_PARTS).distinct()
-    kept = (
-        existing.join(touched, MERGE_PARTS, "left_semi")
-        .join(changed.select(*keys), keys, "left_anti")
-    )
-    replaced = cut_lineage(kept.unionByName(changed.select(*kept.columns)))
-    (
-        replaced.repartition(*MERGE_PARTS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*MERGE_PARTS)
-        .parquet(path)
-    )
-    return True

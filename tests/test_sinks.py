@@ -52,7 +52,7 @@ def test_weather_merge_matches_latest(spark, data_dir):
     path = _fresh(spark, "wmerge")
     weather.merge_weather(spark, responses.where("request_id % 2 = 0"), path)
     weather.merge_weather(spark, responses, path)
-    got = tables.read_output(spark, path, weather.MERGED_WEATHER_TABLE).drop("requested_at", "month", "bucket")
+    got = weather.weather_table(spark, path).read().drop("requested_at")
     assert _sorted(got) == _sorted(weather.weather_ops.weather_history(responses))
 
 
