@@ -1,11 +1,10 @@
 """Mixing sources to target weights, in fixed-length blocks of words.
 
 The words of a source, document after document, form one long sequence that is
-packed into blocks of equal length.  The output is a series of shards with
-equally many slots.  For each shard the number of slots per source is drawn
-from the target shares; a source's slots are numbered through all shards, and
-a pseudorandom permutation of its block numbers says which block fills which
-slot.  A second permutation starts when every block has been used once.
+packed into blocks of equal length.  The output is a series of shards made of
+slots.  A source has as many slots as its target asks for, and their numbers per
+shard are drawn at random; a pseudorandom permutation of the source's block
+numbers says which block fills which slot.  A second permutation starts when every block has been used once.
 Blocks and slots meet in a join on source and block number.
 
 Everything is an aggregate, a window over a bounded chunk of a source, or a
@@ -24,6 +23,7 @@ MOST_REPEATS = 2
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1024
 CHUNKS = 4096
+RUN_SLOTS = 4096
 # Primes above any number of blocks, hence coprime to it.
 STEPS = (1_000_000_000_039, 1_000_000_000_061, 1_000_000_000_063)
 
@@ -87,29 +87,23 @@ def permuted(i: Column, n: Column, seed: Column) -> Column:
 def drawn_slots(targets: DataFrame, seed: int) -> DataFrame:
     """(src, shard, slot, use, block): the block that fills each of a source's slots, and its how-manieth use.
 
-    A shard's counts come from one uniform draw laid over the cumulated shares
-    (a systematic multinomial draw): each count is its expected value, rounded
-    up or down at random.
+    A source has as many slots as its target asks for.  Each slot draws its shard
+    independently, so a source's counts over the shards are one multinomial draw,
+    while its total stays exact.  The slots are laid out in runs that many tasks share.
     """
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS).cast("long")
     wanted = targets.where("source_size > 0").withColumn("blocks", blocks)
-    wanted = wanted.withColumn("expected", F.col("target") / F.col("source_size") * F.col("blocks"))
-    upto = Window.orderBy(F.col("src.source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wanted = wanted.select(
-        "src", "blocks", "expected", F.sum("expected").over(upto).alias("upto"), F.sum("expected").over(Window.partitionBy()).alias("slots")
-    )
-    last = F.floor((F.col("slots") - 0.5) / SHARD_SLOTS).cast("long")
-    shards = wanted.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(last, F.lit(0).cast("long")))))
-    here = F.least(F.lit(float(SHARD_SLOTS)), F.col("slots") - F.col("shard") * SHARD_SLOTS)
-    chance = F.pmod(F.xxhash64(F.lit(seed), "shard"), F.lit(1 << 30)) / float(1 << 30)
-    reach = lambda upto: F.floor(upto / F.col("slots") * here + chance)
-    counts = shards.withColumn("count", (reach(F.col("upto")) - reach(F.col("upto") - F.col("expected"))).cast("long"))
-    counts = counts.select("src", "blocks", "shard", "count", F.floor(F.col("shard") / CHUNKS).alias("chunk")).where("count > 0")
-    serial = numbered(counts, ["shard"], "count", counts.groupBy("src", "chunk").agg(F.sum("count").alias("count")))
-    slots = serial.select("src", "blocks", "shard", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("count") - 1)).alias("slot"))
+    wanted = wanted.withColumn("count", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long")).where("count > 0")
+    shards = F.ceil(F.sum("count").over(Window.partitionBy()) / SHARD_SLOTS).cast("long")
+    runs = wanted.select("src", "blocks", "count", shards.alias("shards"), F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / RUN_SLOTS))).alias("run"))
+    # A fixed number of partitions: the runs are small until they are laid out.
+    runs = runs.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "run")
+    end = F.least(F.col("count"), (F.col("run") + 1) * RUN_SLOTS) - 1
+    slots = runs.select("src", "blocks", "shards", F.explode(F.sequence(F.col("run") * RUN_SLOTS, end)).alias("slot"))
     slots = slots.withColumn("use", F.floor(F.col("slot") / F.col("blocks")).cast("long")).where(F.col("use") < MOST_REPEATS)
     seeds = F.xxhash64(F.lit(seed), "src", "use")
-    return slots.select("src", "shard", "slot", "use", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), seeds).alias("block"))
+    shard = F.pmod(F.xxhash64(F.lit(seed), "src", "slot"), F.col("shards"))
+    return slots.select("src", shard.alias("shard"), "slot", "use", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), seeds).alias("block"))
 
 
 def placed_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,7 +137,8 @@ def mixed_pieces(docs: DataFrame, seed: int = 7) -> DataFrame:
     start = F.greatest(F.col("block") * BLOCK_WORDS, F.col("start"))
     end = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("start") + F.col("size"))
     cut = cut.withColumns({"from_word": start - F.col("start"), "words": end - start})
-    return cut.join(drawn_slots(targets, seed), ["src", "block"], "left")
+    # There is a slot for every few blocks of text, so they are never broadcast.
+    return cut.join(drawn_slots(targets, seed).hint("merge"), ["src", "block"], "left")
 
 
 def taken_words(docs: DataFrame, seed: int = 7) -> DataFrame:
