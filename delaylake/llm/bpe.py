@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import json
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain, islice
 
 import numpy as np
@@ -24,7 +25,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 SPLIT = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 MIXED_SPACE = regex.compile(r" (?:\s|(?<=\s ))")  # a space beside other white space
@@ -185,12 +185,6 @@ def decoder(spark: SparkSession, path: str):
     return decode
 
 
-@F.arrow_udf(BinaryType())
-def packed(tokens: pa.Array) -> pa.Array:
-    """Token ids as consecutive little-endian unsigned 32-bit integers."""
-    return pa.array([row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() if row.is_valid else None for row in tokens], pa.binary())
-
-
 def with_tokens(docs: DataFrame, path: str, text: str = "text", out: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in column ``out``.
 
@@ -201,12 +195,24 @@ def with_tokens(docs: DataFrame, path: str, text: str = "text", out: str = "toke
 
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:
-    """Per document: number of tokens, digest of the ids, digest of the decoded text."""
-    tokens = with_tokens(docs.select("doc_id", "text"), path)
-    decode = decoder(docs.sparkSession, path)
-    return tokens.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    """Per document: number of tokens, digest of the ids, digest of the decoded text.
+
+    The ids are digested as consecutive little-endian unsigned 32-bit integers.
+    Each text is encoded once, and neither its ids nor its decoded text leave the task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, path))
+
+    def digests(batches):
+        bpe = load(shared.value)
+        for batch in batches:
+            counts, ids, texts = [], [], []
+            for text in batch.column("text"):
+                tokens = bpe.encode(text.as_py() or "")
+                counts.append(len(tokens))
+                ids.append(sha256(tokens.astype("<u4").tobytes()).hexdigest())
+                texts.append(sha256(bpe.decode(tokens).encode()).hexdigest())
+            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
