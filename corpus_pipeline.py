@@ -1,4 +1,8 @@
-"""A training corpus from raw documents: five stages, each written before the next one reads it."""
+"""A training corpus from raw documents: five stages, each written before the next one reads it.
+
+Every stage takes and returns whole documents with all their columns.  NULL
+texts count as empty; an empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -12,13 +16,20 @@ from delaylake.session import fresh_dir, read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model keeps; it learns from the labelled ones."""
+    """Documents that the quality model keeps; it learns from the labelled ones.
+
+    Empty and NULL texts are scored like any others, and equal texts get equal scores.
+    """
     model = quality_model.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_model.scorer(docs, model)("text") >= quality_model.KEEP_SCORE)
 
 
 def lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that many share; the last holder keeps them."""
+    """Documents without the lines that many share; the last holder keeps them.
+
+    A text without lines to drop stays as it is, a NULL one becomes empty.  No
+    document is dropped, also if all its lines are.
+    """
     kept = repeated_lines.drop_repeated_lines(docs).withColumn("text", F.col("lines_kept.text"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -39,12 +50,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces that a mix by source weights takes."""
+    """The documents' pieces that a mix by source weights takes.
+
+    Documents without words, or of which the mix takes none, are gone; a piece
+    taken twice stands twice in its text.  A NULL source is a source of its own.
+    """
     return mixing.mixed_documents(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its token ids, of the vocabulary in the folder TOKENIZER_DIR names."""
+    """Every document with its token ids, of the vocabulary in the folder TOKENIZER_DIR names.
+
+    Texts without tokens have an empty list.
+    """
     return bpe.with_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
