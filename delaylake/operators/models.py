@@ -66,25 +66,30 @@ def delay_weather_regression(daily: DataFrame, weather: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, n bigint")
 
 
+# Kinds of weather among the archive's codes, which are classes and no quantity.
+WEATHER_KINDS = {"fog": [(45, 48)], "rain": [(51, 67), (80, 82)], "snow": [(71, 77), (85, 86)], "thunder": [(95, 99)]}
 CLASSIFIER_FEATURES = [
     "precipitation_sum", "rain_sum", "temp_mean", "temp_max", "wind_gust", "humidity",
-    "weather_code", "n_stations", "weekday", "month_of_year",
+    *WEATHER_KINDS, "n_stations", "weekday", "month_of_year",
 ]
 
 
 def classifier_frame(daily: DataFrame, weather: DataFrame, delays: DataFrame) -> DataFrame:
-    """Train-days with weather and route features and the very-late label."""
+    """Train-days with weather and route features, NULL where unknown, and the very-late label."""
     stops = delays.groupBy("train_no").agg(F.countDistinct("station_seq").alias("n_stations"))
-    frame = (
+    code = F.col("weather_code")
+    kinds = {
+        kind: sum((code.between(a, b).cast("double") for a, b in spans), F.lit(0.0)) for kind, spans in WEATHER_KINDS.items()
+    }
+    return (
         train_days(daily)
         .join(weather.drop("request_id"), ["train_no", "date"])
         .join(stops, "train_no")
         .withColumn("weekday", F.weekday("date").cast("double"))
         .withColumn("month_of_year", F.month("date").cast("double"))
+        .withColumns(kinds)
         .withColumn("label", (F.col("final_delay") > VERY_LATE_MINUTES).cast("double"))
     )
-    filled = frame.fillna(0.0, subset=[c for c in CLASSIFIER_FEATURES if c != "weather_code"])
-    return filled.withColumn("weather_code", F.coalesce(F.col("weather_code").cast("double"), F.lit(-1.0)))
 
 
 def _cross_sums(frame: DataFrame, cols: list[str], weight, residual) -> dict:
@@ -165,7 +170,8 @@ def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFram
         for i, c in enumerate(CLASSIFIER_FEATURES):
             m = moments[f"m{i}"] or 0.0
             sd = moments[f"s{i}"] or 0.0
-            cols.append(((F.col(c) - F.lit(m)) / F.lit(sd if sd > 0 else 1.0)).alias(f"_z{i}"))
+            # An unknown value counts as the mean.
+            cols.append(F.coalesce((F.col(c) - F.lit(m)) / F.lit(sd if sd > 0 else 1.0), F.lit(0.0)).alias(f"_z{i}"))
         return df.select("train_no", "date", "label", *cols)
 
     beta = fit_logistic(cut_lineage(standardised(train)), CLASSIFIER_FEATURES)

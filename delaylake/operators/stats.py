@@ -26,6 +26,25 @@ def exact_delay_quantiles(delays: DataFrame) -> DataFrame:
     return out.select("train_no", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), "max_delay")
 
 
+def arrival_outlook(delays: DataFrame, right_time: float = 15.0, very_late: float = 60.0) -> DataFrame:
+    """How late a train arrives, given how late it is at a stop on the way.
+
+    Every delay before the run's last report falls into a band; per train, stop
+    position and band, the final delays of those runs are summed up.
+    """
+    reported = delays.where(F.col("delay_min").isNotNull())
+    run = Window.partitionBy("train_no", "date")  # one train-day: bounded by the stops of a route
+    ends = reported.select("train_no", "station_seq", "delay_min", F.max(F.struct("station_seq", "delay_min")).over(run).alias("end"))
+    late = F.col("delay_min")
+    band = F.when(late <= right_time, F.lit("right_time")).when(late <= very_late, F.lit("late")).otherwise(F.lit("very_late"))
+    before = ends.where(F.col("station_seq") < F.col("end.station_seq")).select(
+        "train_no", "station_seq", band.alias("band"), F.col("end.delay_min").alias("final"))
+    q = F.percentile("final", F.array(F.lit(0.5), F.lit(0.9)))
+    out = before.groupBy("train_no", "station_seq", "band").agg(
+        F.count(F.lit(1)).alias("runs"), q.alias("q"), F.avg((F.col("final") <= right_time).cast("double")).alias("on_time_share"))
+    return out.select("train_no", "station_seq", "band", "runs", F.col("q")[0].alias("median_final"), F.col("q")[1].alias("p90_final"), "on_time_share")
+
+
 def approx_delay_quantiles(delays: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile per train from mergeable sketches."""
     vals = delays.where(F.col("delay_min").isNotNull())

@@ -105,6 +105,10 @@ def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
     return daily.delay_propagation(_delays(spark, root))
 
 
+def arrival_outlook(spark: SparkSession, root: str) -> DataFrame:
+    return stats.arrival_outlook(_delays(spark, root))
+
+
 def monthly_punctuality(spark: SparkSession, root: str) -> DataFrame:
     return daily.monthly_punctuality(_delays(spark, root))
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylake.operators import daily, impact, merge, models, nearby, stats
+from delaylake.operators import catalog, daily, impact, merge, models, nearby, stats, study
 from delaylake.operators import weather as weather_ops
-from delaylake.session import cut_lineage, read_table
+from delaylake.session import cut_lineage, fresh_dir, read_table
+from delaylake.sinks import tables
+from delaylake.sources import catalog as catalog_source
 from delaylake.sources import gazetteer
 
 
@@ -68,3 +70,19 @@ def delay_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def delay_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.delay_forecast(_delays(spark, root))
+
+
+def run_impact_study(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the study table, the trains it cannot use and the effects; returns the effects."""
+    trains = catalog.catalog_dedup(catalog_source.catalog_scan(read_table(spark, root, "catalog_files")))
+    days = cut_lineage(_daily(spark, root))
+    tables.overwrite(study.study_table(days, _weather(spark, root), trains), f"{out_dir}/study")
+    rows = spark.read.parquet(f"{out_dir}/study")
+    tables.overwrite(study.trains_without_rows(trains, days, rows), f"{out_dir}/unused_trains")
+    tables.overwrite(study.factor_effects(rows), f"{out_dir}/effects")
+    return spark.read.parquet(f"{out_dir}/effects")
+
+
+def impact_study_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much rain, heat, wind, humidity and festivals delay each category of trains."""
+    return run_impact_study(spark, root, fresh_dir(spark, "impact_study"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylake.operators import audit, geo, routes, series, summary
+from delaylake.operators import audit, freshness, geo, routes, series, summary
 from delaylake.operators import pages as page_ops
 from delaylake.session import read_table
 from delaylake.sources import pages as page_source
@@ -106,6 +106,10 @@ def page_rejects(spark: SparkSession, root: str) -> DataFrame:
     return audit.page_rejects(_pages(spark, root))
 
 
+def delay_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return freshness.delay_revisions(_pages(spark, root))
+
+
 def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return audit.summary_reconcile(_pages(spark, root))
 

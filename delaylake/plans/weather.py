@@ -154,13 +154,13 @@ def run_weather_load(spark: SparkSession, responses: DataFrame, out_dir: str, mo
     if mode == "append" and tables.has_output(spark, target):
         existing = tables.read_output(spark, target, WEATHER_TABLE).select("train_no")
         missing = cut_lineage(weather_ops.weather_append_missing(rows, existing))
-        if not missing.isEmpty():
+        written = missing.count()
+        if written:
             missing.write.mode("append").parquet(target)
-        wrote = True
     else:
-        wrote = tables.write_once(rows, target)
+        written = spark.read.parquet(target).count() if tables.write_once(rows, target) else 0
     dropped = tables.overwrite(weather_source.dropped_responses(responses), f"{out_dir}/weather_dropped")
-    return {"written": wrote, "dropped": dropped}
+    return {"written": written, "dropped": dropped}
 
 
 def weather_load_job(spark: SparkSession, root: str) -> DataFrame:

@@ -32,8 +32,8 @@ def is_usable(status: Column, body: Column) -> Column:
     return F.coalesce(is_ok_status(status) & body.isNotNull() & (F.length(body) > 0), F.lit(False))
 
 
-def ok_page_rows(page_fetches: DataFrame) -> DataFrame:
-    """Every landed row of an ok page, copies included, keyed by its file name.
+def ok_page_rows(page_fetches: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Every landed row of an ok page, copies included, keyed by its file name; ``extra`` columns are kept.
 
     ``train_no`` is taken from the file stem (the text after its last '_'),
     which is how pages are matched to trains everywhere downstream.
@@ -48,6 +48,7 @@ def ok_page_rows(page_fetches: DataFrame) -> DataFrame:
         names.train_from_stem(names.file_stem(F.col("path"))).alias("train_no"),
         "fetched_at",
         "landed_at",
+        *(extra or []),
         "body",
     )
 
