@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.schemas import schema
-from delaylake.operators import accuracy, catalog, daily, geo, impact, merge, series, stats
+from delaylake.operators import accuracy, catalog, daily, disruptions, geo, impact, merge, routes, series, stats
 from delaylake.operators import pages as page_ops
 from delaylake.session import cut_lineage, fresh_dir, read_table
 from delaylake.sinks import tables
@@ -109,6 +109,12 @@ def arrival_outlook(spark: SparkSession, root: str) -> DataFrame:
     return stats.arrival_outlook(_delays(spark, root))
 
 
+def disruption_events(spark: SparkSession, root: str) -> DataFrame:
+    """Large disruptions, such as floods or fog, in the current delays."""
+    found = cut_lineage(_delays(spark, root))
+    return disruptions.disruption_events(found, routes.route_stations(read_table(spark, root, "page_fetches")))
+
+
 def monthly_punctuality(spark: SparkSession, root: str) -> DataFrame:
     return daily.monthly_punctuality(_delays(spark, root))
 
