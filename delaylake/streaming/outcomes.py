@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from delaylake.schemas import schema
 from delaylake.sinks import tables
 from delaylake.sources import pages as page_source
-from delaylake.streaming.common import landing_stream, run_available, unseen
+from delaylake.streaming.common import add_batch, landing_stream, run_available
 from delaylake.streaming.pages import PAGE_FETCHES
 
 SEEN = schema("fetch_id bigint, outcome string, day date")
@@ -24,8 +24,7 @@ def _count_batch(out_dir: str):
         fetches = batch.select(
             "fetch_id", page_source.outcome(F.col("status")).alias("outcome"), utc_day.alias("day")
         ).dropDuplicates(["fetch_id"])
-        fresh = unseen(fetches, seen_path, ["fetch_id"], "day", SEEN)
-        fresh.write.mode("append").partitionBy("day").parquet(seen_path)
+        add_batch(fetches, seen_path, batch_id, "fetch_id", "day", SEEN)
         touched = fetches.select("day").distinct()
         seen = tables.read_output(spark, seen_path, SEEN).join(touched, "day", "left_semi")
         counts = seen.groupBy("day").agg(

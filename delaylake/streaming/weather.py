@@ -9,7 +9,7 @@ from delaylake.schemas import schema
 from delaylake.operators import weather as weather_ops
 from delaylake.sinks import tables
 from delaylake.sources import weather as weather_source
-from delaylake.streaming.common import landing_stream, run_available, unseen
+from delaylake.streaming.common import add_batch, landing_stream, run_available
 
 WEATHER_RESPONSES = schema(
     "request_id bigint, train_no string, latitude double, longitude double, start_date string, "
@@ -31,14 +31,10 @@ def _load_batch(out_dir: str):
         try:
             days = batch.select("request_id", "request_day")
             rows = weather_ops.weather_daily(batch).join(days, "request_id").select(*STREAM_WEATHER.fieldNames())
-            unseen(rows, rows_path, ["request_id"], "request_day", STREAM_WEATHER).write.mode("append").partitionBy(
-                "request_day"
-            ).parquet(rows_path)
+            add_batch(rows, rows_path, batch_id, "request_id", "request_day", STREAM_WEATHER)
             dropped = weather_source.dropped_responses(batch).join(days, "request_id")
             dropped = dropped.select(*STREAM_DROPPED.fieldNames())
-            unseen(dropped, dropped_path, ["request_id"], "request_day", STREAM_DROPPED).write.mode(
-                "append"
-            ).partitionBy("request_day").parquet(dropped_path)
+            add_batch(dropped, dropped_path, batch_id, "request_id", "request_day", STREAM_DROPPED)
         finally:
             batch.unpersist()
 
@@ -49,4 +45,4 @@ def weather_stream_load(spark: SparkSession, landing_dir: str, out_dir: str) ->
     """Flatten every response landed so far into the stream's weather table; return its rows."""
     stream = landing_stream(spark, landing_dir, WEATHER_RESPONSES)
     run_available(stream, _load_batch(out_dir), f"{out_dir}/_checkpoint_load")
-    return tables.read_output(spark, f"{out_dir}/weather", STREAM_WEATHER).drop("request_day")
+    return tables.read_output(spark, f"{out_dir}/weather", STREAM_WEATHER).select(*[c for c in STREAM_WEATHER.fieldNames() if c != "request_day"])
