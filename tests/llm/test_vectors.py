@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from delaylake.llm import centroid_clusters, whitening
+from delaylake.llm import centroid_clusters, near_vectors, whitening
 
 SCHEMA = "vec_id long, embedding array<float>, label int, x string, cluster int"
 
@@ -108,3 +108,8 @@ def test_deviation_is_exact_and_none_beyond_64_bits():
     near, far = np.full((1, 64), 1_000_000), np.full((1, 64), 1_000_009)
     assert fit.deviation(near) == [9 * 64]
     assert fit.deviation(far) == [None]
+
+
+def test_near_vectors_ignore_clashing_columns(vectors):
+    few = vectors.where("vec_id < 40").withColumnsRenamed({"label": "n_links", "x": "component_id"})
+    assert sorted(near_vectors.linked_vectors(few).collect()) == sorted(near_vectors.linked_vectors(few.select("vec_id", "embedding")).collect())
