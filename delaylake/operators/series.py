@@ -153,9 +153,9 @@ def fetch_long_rows(page_fetches: DataFrame, dedupe: bool = True) -> DataFrame:
     return payload_long_rows(ok)
 
 
-def payload_long_rows(payloads: DataFrame) -> DataFrame:
-    """Long delay rows of series literals, with the keys of their fetches."""
-    keys = ["fetch_id", "train_no", "fetched_at"]
+def payload_long_rows(payloads: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Long delay rows of series literals, with the keys of their fetches and ``extra`` columns."""
+    keys = ["fetch_id", "train_no", "fetched_at", *(extra or [])]
     dec = decoded(payloads, keys)
     return long_rows(valid_rows(candidate_rows(dec, keys)), keys)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.schemas import schema
@@ -52,37 +52,31 @@ def delay_history_merge(spark: SparkSession, root: str) -> DataFrame:
     return read_delay_table(spark, path)
 
 
-def merge_landed_pages(payloads: DataFrame, table: VersionedTable, label: str) -> Row | None:
-    """Merge pages that the table has not taken in yet; returns the facts of its new version.
-
-    ``payloads`` holds fetch_id, train_no, fetched_at and the series literal.
-    Pages already merged are told by their ids, before any literal is decoded.
-    """
-    held = table.inputs().withColumnRenamed("input_id", "fetch_id")
-    new = cut_lineage(payloads.select("fetch_id").distinct().join(held, "fetch_id", "left_anti"))
-    if new.isEmpty():
-        return None
-    rows = series.payload_long_rows(payloads.join(new, "fetch_id", "left_semi"))
-    latest = merge.latest_per_key(rows, merge.DELAY_KEY, merge.DELAY_ORDER, ["station", "delay_min", "fetch_id", "fetched_at"])
-    return table.merge(latest, new.withColumnRenamed("fetch_id", "input_id"), label)
-
-
 def run_delay_versions(page_fetches: DataFrame, out_dir: str) -> DataFrame:
     """Merge pages month by month of their landing; returns one row per version that the table has.
 
-    The pages are read once and their literals laid out by month.  A rerun
-    merges only what an interrupted run has left.
+    Pages that the table has taken in before are told by their ids, before any
+    literal is decoded, so a rerun merges only what an interrupted run has left.
+    The others are read once and their delays laid out by month.
     """
     spark = page_fetches.sparkSession
-    month = F.date_format("landed_at", "yyyy-MM")
-    landed = page_ops.with_payloads(page_source.ok_page_rows(page_fetches), ["landed_at"]).select(
-        "fetch_id", "train_no", "fetched_at", "series_payload", month.alias("landed_month"))
-    staged = fresh_dir(spark, "landed_payloads")
-    landed.write.partitionBy("landed_month").parquet(staged)
     table = delay_table(spark, out_dir)
-    payloads = spark.read.schema(landed.schema).parquet(staged)
-    for (name,) in payloads.select("landed_month").distinct().orderBy("landed_month").collect():
-        merge_landed_pages(payloads.where(F.col("landed_month") == name), table, name)
+    month = F.date_format("landed_at", "yyyy-MM").alias("landed_month")
+    payloads = page_ops.with_payloads(page_source.ok_page_rows(page_fetches), ["landed_at"]).select(
+        "fetch_id", "train_no", "fetched_at", "series_payload", month)
+    new = payloads.join(table.inputs().withColumnRenamed("input_id", "fetch_id"), "fetch_id", "left_anti")
+    staged = fresh_dir(spark, "landed_payloads")
+    new.write.parquet(f"{staged}/payloads")
+    new = spark.read.schema(new.schema).parquet(f"{staged}/payloads")
+    # Copies of a page may land again later; it belongs to its first month.
+    pages = cut_lineage(new.groupBy(F.col("fetch_id").alias("input_id")).agg(F.min("landed_month").alias("landed_month")))
+    rows = series.payload_long_rows(new, ["landed_month"])
+    rows.write.partitionBy("landed_month").parquet(f"{staged}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{staged}/rows")
+    for (name,) in pages.select("landed_month").distinct().orderBy("landed_month").collect():
+        landed = rows.where(F.col("landed_month") == name)
+        latest = merge.latest_per_key(landed, merge.DELAY_KEY, merge.DELAY_ORDER, ["station", "delay_min", "fetch_id", "fetched_at"])
+        table.merge(latest, pages.where(F.col("landed_month") == name), name)
     return table.facts()
 
 
