@@ -65,6 +65,40 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/delaylake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkTables:
+    """Tables that one job writes for its own use, each kept only as long as the job needs it.
+
+    They lie under the checkpoint root, so lost executors take nothing with
+    them.  The shuffle files behind a table are removed once it is written:
+    a job of many steps then needs the disk of its largest step, not of all.
+    """
+
+    SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written as table ``name`` and read back."""
+        path = fresh_dir(self.spark, name)
+        before = self.spark.conf.get(self.SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(self.SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(self.SHUFFLE_CLEANUP, before)
+        self.paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Delete tables that this object wrote; nothing may read them afterwards."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(conf).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder (never executor-local)."""
     checkpoint_root(df.sparkSession)
