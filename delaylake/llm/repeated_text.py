@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from delaylake.llm.near_duplicates import MIX, scramble
 from delaylake.llm.near_vectors import grouped
 from delaylake.llm.suffixes import repeated_starts
-from delaylake.session import fresh_dir
+from delaylake.session import WorkTables
 
 LENGTH = 200
 GRAM = 50
@@ -52,21 +52,21 @@ def gram_hashes(raw: np.ndarray) -> np.ndarray:
     return mix(values[: len(values) - (GRAM - done)], values[GRAM - done :]) if done < GRAM else values
 
 
-def picked_grams(raw: bytes) -> list[tuple[int, int, int, int, int]]:
-    """(gram, surroundings, place, first, last): every picked gram and the windows that pick it."""
-    found = []
+def picked_grams(raw: bytes) -> list[np.ndarray]:
+    """Columns gram, surroundings, place, first, last: every picked gram and the windows that pick it."""
+    found = [[np.zeros(0, np.int64)] * 5]
     for offset in range(0, max(len(raw) - LENGTH + 1, 0), PIECE):
         piece = np.frombuffer(raw, np.uint8)[offset : offset + PIECE + LENGTH - 1]
         hashes = gram_hashes(piece)
         ranked = (hashes & np.uint64(0xFFFFFFFFFF000000)) | np.arange(len(hashes), dtype=np.uint64)
-        place = sliding(ranked, LENGTH - GRAM + 1, np.minimum) & np.uint64(0xFFFFFF)
+        place = (sliding(ranked, LENGTH - GRAM + 1, np.minimum) & np.uint64(0xFFFFFF)).astype(np.int64)
         edges = np.flatnonzero(place[1:] != place[:-1])
         firsts, lasts = np.append(0, edges + 1), np.append(edges, len(place) - 1)
-        places = place[firsts].astype(np.int64)
-        for gram, at, first, last in zip(hashes[places].view(np.int64).tolist(), (places + offset).tolist(), (firsts + offset).tolist(), (lasts + offset).tolist()):
-            around = xxhash.xxh3_64_intdigest(raw[first : last + LENGTH], seed=at - first) - (1 << 63)
-            found.append((gram, around, at, first, last))
-    return found
+        places = place[firsts]
+        spots = zip((firsts + offset).tolist(), (lasts + offset + LENGTH).tolist(), (places - firsts).tolist())
+        around = np.array([xxhash.xxh3_64_intdigest(raw[a:b], seed=at) for a, b, at in spots], np.uint64)
+        found.append([hashes[places].view(np.int64), around.view(np.int64), places + offset, firsts + offset, lasts + offset])
+    return [np.concatenate(column) for column in zip(*found)]
 
 
 def border_runs(raw: bytes, places: list[dict]) -> list[tuple[bytes, bytes, bytes, int]]:
@@ -99,50 +99,36 @@ def repeated_windows(rows: list[dict]) -> np.ndarray:
 
 def counted_windows(runs: DataFrame) -> DataFrame:
     """(doc_id, text_key, start, end): windows of different ``runs`` that also start in another run."""
-    spark, side, window = runs.sparkSession, RUN - 1, F.col("window")
+    side, window = RUN - 1, F.col("window")
     windows = runs.withColumn("window", F.explode(F.sequence(F.lit(0), F.lit(side)))).where(
         (F.length("left") >= side - window) & (F.length("right") >= window)
     ).withColumns({
         "before": F.substring("left", F.length("left") - side + window + 1, side - window), "after": F.substring("right", F.lit(1), window)
     })
     same = ["shared", "window", "before", "after"]
-    path = fresh_dir(spark, "counted-windows")
-    windows.groupBy(*same).count().where("count > 1").select(*same).write.parquet(path)
+    again = windows.groupBy(*same).count().where("count > 1").select(*same)
     start = F.col("start") + window
-    return windows.join(spark.read.parquet(path), same).select("doc_id", "text_key", start.alias("start"), (start + LENGTH).alias("end"))
+    return windows.join(again, same).select("doc_id", "text_key", start.alias("start"), (start + LENGTH).alias("end"))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, start, end): bytes inside windows of ``LENGTH`` that also start elsewhere."""
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    place = "gram:long,around:long,place:int,first:int,last:int"
+def gram_table(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_key, gram, around, place, first, last) of every picked gram."""
+    names = ["gram", "around", "place", "first", "last"]
+    kinds = [pa.int64()] * 2 + [pa.int32()] * 3
 
     def pick(batches):
-        names = ["gram", "around", "place", "first", "last"]
-        kind = pa.list_(pa.struct([(n, pa.int64() if k < 2 else pa.int32()) for k, n in enumerate(names)]))
         for batch in batches:
-            grams = [[dict(zip(names, g)) for g in picked_grams((t.as_py() or "").encode())] for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(grams, kind)], ["doc_id", "text_key", "grams"])
-
-    path = fresh_dir(spark, "grams")
-    texts.mapInArrow(pick, f"doc_id long, text_key long, grams array<struct<{place}>>").select("doc_id", "text_key", F.inline("grams")).write.parquet(path)
-    grams = spark.read.parquet(path)
-    again = grams.groupBy("gram").count().where("count > 1").select("gram")
-    path = fresh_dir(spark, "repeated-grams")
-    grams.join(again, "gram").write.parquet(path)
-    hits = spark.read.parquet(path)
-    own = F.struct("doc_id", "text_key", "place", "first", "last")
-    alike = hits.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(own).alias("sample"))
-    whole = hits.join(alike.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
-        "doc_id", "text_key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")
-    )
-    # Where the surroundings of a gram differ, one of each kind is compared with the others.
-    differing = alike.groupBy("gram").count().where("count > 1").select("gram")
-    borders = alike.join(differing, "gram").select("sample.*").groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
-        F.collect_set(F.struct("place", "first", "last")).alias("places")
-    )
-    keyed = texts.select(F.struct("doc_id", "text_key").alias("key"), "text").join(borders, "key").select("key.*", "text", "places")
+            grams = [picked_grams((text.as_py() or "").encode()) for text in batch["text"]]
+            owner = pa.array(np.repeat(np.arange(len(grams)), [len(own[0]) for own in grams]))
+            columns = [pa.array(np.concatenate(column)).cast(kind) for column, kind in zip(zip(*grams), kinds)]
+            if columns:
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(owner), batch["text_key"].take(owner), *columns], ["doc_id", "text_key", *names])
+
+    return texts.mapInArrow(pick, "doc_id long, text_key long, gram long, around long, place int, first int, last int")
+
+
+def run_table(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_key, shared, left, right, start): the border runs of ``texts`` with their ``places``."""
 
     def cut(batches):
         for batch in batches:
@@ -154,15 +140,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"].take(owner), batch["text_key"].take(owner), *columns], ["doc_id", "text_key", "shared", "left", "right", "start"]
             )
 
-    path = fresh_dir(spark, "border-runs")
-    keyed.mapInArrow(cut, "doc_id long, text_key long, shared binary, left binary, right binary, start int").write.parquet(path)
-    runs = spark.read.parquet(path)
-    distinct = runs.groupBy("shared", "left", "right").agg(
-        F.count(F.lit(1)).alias("n"), *[F.min_by(c, F.struct("doc_id", "text_key", "start")).alias(c) for c in ("doc_id", "text_key", "start")]
-    )
-    equal = runs.join(distinct.where("n > 1").select("shared", "left", "right"), ["shared", "left", "right"]).where(
-        F.length("left") + F.length("right") >= RUN - 1
-    ).select("doc_id", "text_key", (F.col("start") + RUN - 1 - F.length("left")).alias("start"), (F.col("start") + LENGTH + F.length("right")).alias("end"))
+    return texts.mapInArrow(cut, "doc_id long, text_key long, shared binary, left binary, right binary, start int")
+
+
+def compared_runs(distinct: DataFrame) -> DataFrame:
+    """(doc_id, text_key, start, end): windows that start in several ``distinct`` runs, by suffix order."""
 
     def compare(batches):
         held: list[dict] = []
@@ -183,12 +165,46 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield spans()
 
-    path = fresh_dir(spark, "crowded-strings")
-    runs.groupBy("shared").count().where(F.col("count") > BLOCK_STRINGS).select("shared").write.parquet(path)
-    crowded = spark.read.parquet(path)
-    met = distinct.join(crowded, "shared", "left_anti").repartition("shared").sortWithinPartitions("shared")
-    partly = met.mapInArrow(compare, "doc_id long, text_key long, start int, end int")
-    return whole.unionAll(equal).unionAll(partly).unionAll(counted_windows(distinct.join(crowded, "shared", "left_semi")))
+    met = distinct.repartition("shared").sortWithinPartitions("shared")
+    return met.mapInArrow(compare, "doc_id long, text_key long, start int, end int")
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, start, end): bytes inside windows of ``LENGTH`` that also start elsewhere."""
+    work = WorkTables(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    grams = work.write("grams", gram_table(texts))
+    hits = work.write("repeated-grams", grams.join(grams.groupBy("gram").count().where("count > 1").select("gram"), "gram"))
+    work.remove("grams")
+
+    own = F.struct("doc_id", "text_key", "place", "first", "last")
+    alike = work.write("surroundings", hits.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(own).alias("sample")))
+    whole = work.write("whole-spans", hits.join(alike.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
+        "doc_id", "text_key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")
+    ))
+    work.remove("repeated-grams")
+
+    # Where the surroundings of a gram differ, one of each kind is compared with the others.
+    differing = alike.groupBy("gram").count().where("count > 1").select("gram")
+    borders = alike.join(differing, "gram").select("sample.*").groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
+        F.collect_set(F.struct("place", "first", "last")).alias("places")
+    )
+    keyed = texts.select(F.struct("doc_id", "text_key").alias("key"), "text").join(borders, "key").select("key.*", "text", "places")
+    runs = work.write("border-runs", run_table(keyed))
+    work.remove("surroundings")
+
+    same = ["shared", "left", "right"]
+    first = F.min(F.struct("doc_id", "text_key", "start")).alias("first")
+    distinct = work.write("distinct-runs", runs.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), first).select(*same, "n", "first.*"))
+    equal = runs.join(distinct.where("n > 1").select(*same), same).where(F.length("left") + F.length("right") >= RUN - 1).select(
+        "doc_id", "text_key", (F.col("start") + RUN - 1 - F.length("left")).alias("start"), (F.col("start") + LENGTH + F.length("right")).alias("end")
+    )
+    crowded = work.write("crowded-strings", distinct.groupBy("shared").count().where(F.col("count") > BLOCK_STRINGS).select("shared"))
+    partly = compared_runs(distinct.join(crowded, "shared", "left_anti"))
+    counted = counted_windows(distinct.join(crowded, "shared", "left_semi"))
+    border = work.write("border-spans", equal.unionAll(partly).unionAll(counted))
+    work.remove("border-runs", "distinct-runs", "crowded-strings")
+    return whole.unionAll(border)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -199,8 +215,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     bytes; texts shorter than ``LENGTH`` stay whole; repeated rows repeat each
     other and lose all such windows.
     """
-    spans = repeated_spans(docs).distinct().groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")
+    spans = repeated_spans(docs).groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")
     )
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
     joined = docs.select("doc_id", key.alias("key"), "text").join(spans, "key", "left").select("doc_id", "text", "spans")
