@@ -64,14 +64,14 @@ def chosen_payloads(page_fetches: DataFrame) -> DataFrame:
 
 def script_blocks(page_fetches: DataFrame) -> DataFrame:
     """One row per ok fetch and non-empty script body, numbered in document order."""
-    scripted = one_per_fetch(with_scripts(page_source.ok_page_rows(page_fetches)))
+    scripted = with_scripts(page_source.ok_page_rows(page_source.each_fetch_once(page_fetches)))
     rows = scripted.select("fetch_id", *literals.explode_positions(F.col("scripts"), "script_seq", "script"))
     return rows.where(literals.explode_kept("script_seq"))
 
 
 def first_script_with(page_fetches: DataFrame, markers=(html.SUMMARY_MARKER, html.SERIES_MARKER)) -> DataFrame:
     """Per ok fetch and marker, the first script body containing the marker."""
-    scripted = one_per_fetch(with_scripts(page_source.ok_page_rows(page_fetches)))
+    scripted = with_scripts(page_source.ok_page_rows(page_source.each_fetch_once(page_fetches)))
     picks = F.array(
         *[F.struct(F.lit(m).alias("marker"), html.first_with(F.col("scripts"), m).alias("script")) for m in markers]
     )

@@ -1,18 +1,22 @@
 """Landed delay-history pages.
 
 ``page_fetches`` holds one row per landed fetch: its path, HTTP status and body.
-A fetch may land more than once; such rows are identical copies, so a
-whole-row ``distinct`` (a hash aggregate) keeps each fetch once.  An *ok page*
-is a fetch with a 2xx status and a non-empty body.
+A fetch may land more than once; such rows are identical copies.  Narrow rows
+are made distinct whole; where page bodies or scripts are kept, copies are found
+by id first (``each_fetch_once``).  An *ok page* is a fetch with a 2xx status and
+a non-empty body.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.functions import names
-from delaylake.session import spread
+from delaylake.session import cut_lineage, spread
+
+MAX_BROADCAST_COPIES = 500_000  # ids with a file path each: about 100 MB
 
 
 def is_ok_status(status: Column) -> Column:
@@ -53,9 +57,29 @@ def ok_page_rows(page_fetches: DataFrame, extra: list[str] | None = None) -> Dat
     )
 
 
+def each_fetch_once(page_fetches: DataFrame) -> DataFrame:
+    """``page_fetches`` without copies, moving no page body.
+
+    A first pass reads ids alone and notes, for those landed more than once,
+    the place of the row to keep.  Up to ``MAX_BROADCAST_COPIES`` such ids are
+    sent to the tasks that read the pages; more are joined by a shuffle.  Rows
+    that don't come straight from Parquet files have no place and are compared whole.
+    """
+    try:
+        placed = page_fetches.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return page_fetches.distinct()
+    landed = placed.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_copies"), F.min("_place").alias("_kept"))
+    repeated = cut_lineage(landed.where("_copies > 1").select("fetch_id", "_kept"))
+    if repeated.count() <= MAX_BROADCAST_COPIES:
+        repeated = F.broadcast(repeated)
+    marked = placed.join(repeated, "fetch_id", "left")
+    return marked.where(F.col("_kept").isNull() | (F.col("_kept") == F.col("_place"))).select(*page_fetches.columns)
+
+
 def page_scan(page_fetches: DataFrame) -> DataFrame:
     """One row per distinct ok fetch: the page as a whole document with its keys."""
-    pages = ok_page_rows(page_fetches).distinct()
+    pages = ok_page_rows(each_fetch_once(page_fetches))
     return pages.select(
         "fetch_id",
         "path",

@@ -1,11 +1,15 @@
 """Physical plans: no Python in the hot path, no cartesian products, pruned scans."""
 
+import re
+
 import pytest
 
 from delaylake.operators import geo, series, summary
+from delaylake.operators import pages as page_ops
 from delaylake.plans import catalog, history, joined, legacy, pages, weather
 from delaylake.session import read_table
 from delaylake.sources import gazetteer
+from delaylake.sources import pages as page_source
 
 PLANS = [
     pages.delay_long, pages.series_table, pages.summary_table, pages.script_blocks, pages.route_stations,
@@ -53,3 +57,19 @@ def test_gazetteer_join_is_broadcast(spark, data_dir):
     text = _plan(geo.origin_coords(origins, gaz))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     assert "properties.code" in text or "ReadSchema: struct<feature_seq:int,properties:struct<code:string,lat:double,long:double>>" in text
+
+
+@pytest.mark.parametrize("query", [page_source.page_scan, page_ops.script_blocks, page_ops.first_script_with])
+@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+def test_copies_are_removed_without_moving_pages(spark, data_dir, tmp_path, monkeypatch, query, broadcast_limit):
+    monkeypatch.setattr(page_source, "MAX_BROADCAST_COPIES", broadcast_limit)
+    pages = read_table(spark, f"{data_dir}/sf0.001", "page_fetches").limit(40)
+    landed = pages.unionAll(pages.where("fetch_id % 3 = 0"))
+    landed.repartition(16).write.parquet(str(tmp_path / "pages"))
+    found = query(spark.read.parquet(str(tmp_path / "pages")))
+    expected = query(landed.distinct().repartition(2))
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).isEmpty()
+    if broadcast_limit:
+        exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", _formatted(found))
+        assert not any(re.search("body|html|script", columns) for columns in exchanges)
