@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delaylake.schemas import schema
-from delaylake.operators import geo, merge, series, summary
+from delaylake.operators import geo, merge, series, stops, summary
 from delaylake.operators import weather as weather_ops
 from delaylake.session import cut_lineage, fresh_dir, read_table
 from delaylake.sinks import tables
@@ -109,6 +109,33 @@ def weather_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/weather_requests")
 
 
+def run_station_match(spark: SparkSession, root: str, out_dir: str) -> dict:
+    """Write every stop with its place, the stops without one, and the weather requests that this makes possible.
+
+    A request is written for each train whose origin's code the gazetteer lacks
+    but whose first stop is now placed.
+    """
+    placed = stops.placed_stops(
+        cut_lineage(stops.page_stops(read_table(spark, root, "page_fetches"))), read_table(spark, root, "station_features")
+    )
+    n = tables.overwrite(placed, f"{out_dir}/stops")
+    placed = spark.read.parquet(f"{out_dir}/stops")
+    lost = placed.where("match = 'none'").groupBy("station", "station_name").agg(F.countDistinct("train_no").alias("trains"))
+    unmatched = tables.overwrite(lost, f"{out_dir}/unmatched_stops")
+    coords, spans = (cut_lineage(df) for df in _coords_and_spans(spark, root))
+    rejected = geo.request_rejects(_page_trains(spark, root), coords, spans).where("reason = 'no_coords'")
+    first = placed.where("stop_seq = 0").join(rejected, "train_no", "left_semi")
+    requests = tables.overwrite(geo.weather_requests(first, spans), f"{out_dir}/weather_requests")
+    return {"stops": n, "unmatched": unmatched, "requests": requests}
+
+
+def station_match_job(spark: SparkSession, root: str) -> DataFrame:
+    """Place every stop on the map by code or name, so that rejected trains get weather; returns the stops."""
+    out = fresh_dir(spark, "station_match")
+    run_station_match(spark, root, out)
+    return spark.read.parquet(f"{out}/stops")
+
+
 def weather_response_scan(spark: SparkSession, root: str) -> DataFrame:
     return weather_source.weather_response_scan(_responses(spark, root))
 
