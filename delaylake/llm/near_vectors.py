@@ -2,10 +2,11 @@
 
 The graph starts from vectors that lie close in several random orders.  A round
 of refinement brings the neighbours of every vector together and keeps the
-nearest for each.  Links are the pairs at or above the threshold.  Where many
-vectors are that close, a short list is full of links and may hide others.  The
-search is then repeated, and every list gets new places for vectors outside the
-component found so far, until no list is full of links.  Inside a component all
+nearest for each; rounds go on until they add few links, the pairs at or above
+the threshold.  Where many vectors are that close, a list is full of links and
+may hide others.  The lists are then made twice as long, with all places for
+vectors outside the component found so far, and the search goes on until no list
+is full of links.  Inside a component all
 vectors are compared, in blocks.  An audit measures the share of links found
 for a sample of vectors against all others, and the search goes on with new
 random orders until that share is high enough.
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from delaylake.llm.components import components
 from delaylake.session import cut_lineage
 
-NEIGHBOURS = 8
+NEIGHBOURS = 8  # places in a list at first
+MIN_GAIN = 0.01  # share of new links that makes another refinement worth it
 ORDERS = 10
 BLOCK = 256
 AUDITED = 2000
@@ -86,7 +88,7 @@ def nearest_in_blocks(rows: DataFrame, keys: list[str], neighbours: int) -> Data
     return rows.mapInArrow(compare, PAIR)
 
 
-def random_orders(vectors: DataFrame, width: int, seed: int) -> DataFrame:
+def random_orders(vectors: DataFrame, width: int, seed: int, places: int) -> DataFrame:
     """Pairs of vectors of different roots that are near in one of several random orders."""
 
     def place(batches):
@@ -104,27 +106,40 @@ def random_orders(vectors: DataFrame, width: int, seed: int) -> DataFrame:
     kind = vectors.schema["embedding"].dataType.simpleString()
     spots = vectors.select("node", "root", "embedding").mapInArrow(place, f"order long, spot long, node long, root long, bar double, embedding {kind}")
     ranged = spots.repartitionByRange("order", "spot", "node").sortWithinPartitions("order", "spot", "node")
-    return nearest_in_blocks(ranged, ["order"], NEIGHBOURS)
+    return nearest_in_blocks(ranged, ["order"], places)
 
 
-def best_neighbours(pairs: DataFrame) -> DataFrame:
+def best_neighbours(pairs: DataFrame, places: int) -> DataFrame:
     """(a, near): the nearest neighbours found for each vector."""
-    near = F.slice(F.sort_array(F.collect_set(F.struct("sim", "b")), asc=False), 1, NEIGHBOURS)
+    near = F.slice(F.sort_array(F.collect_set(F.struct("sim", "b")), asc=False), 1, places)
     return pairs.groupBy("a").agg(near.alias("near"))
 
 
-def refined(vectors: DataFrame, graph: DataFrame) -> DataFrame:
+def refined(vectors: DataFrame, graph: DataFrame, places: int) -> DataFrame:
     """New pairs among the neighbours, in either direction, of every vector."""
     edges = graph.select("a", F.inline("near")).select("a", "b")
     around = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     # A vector near very many others spreads them over several blocks.
     crowd = around.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
-    bars = graph.select(F.col("a").alias("node"), F.when(F.size("near") >= NEIGHBOURS, F.element_at("near", -1)["sim"]).otherwise(-1.0).alias("bar"))
+    bars = graph.select(F.col("a").alias("node"), F.when(F.size("near") >= places, F.element_at("near", -1)["sim"]).otherwise(-1.0).alias("bar"))
     known = vectors.select("node", "root", "embedding").join(bars, "node")
     rows = around.join(crowd, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts"))).join(known, F.col("b") == F.col("node"))
     rows = rows.select(F.col("a").alias("centre"), "part", "node", "root", "bar", "embedding")
     met = rows.repartition("centre", "part").sortWithinPartitions("centre", "part", "node")
-    return nearest_in_blocks(met, ["centre", "part"], NEIGHBOURS)
+    return nearest_in_blocks(met, ["centre", "part"], places)
+
+
+def neighbour_graph(vectors: DataFrame, width: int, seed: int, places: int, threshold: float) -> DataFrame:
+    """(a, near): up to ``places`` nearest vectors of other roots, refined until few new links appear."""
+    linked = F.sum(F.size(F.filter("near", lambda n: n["sim"] >= threshold)))
+    graph = cut_lineage(best_neighbours(random_orders(vectors, width, seed, places), places))
+    links = graph.agg(linked).first()[0] or 0
+    while True:
+        known = graph.select("a", F.inline("near")).select("a", "b", "sim")
+        graph = cut_lineage(best_neighbours(known.unionAll(refined(vectors, graph, places)), places))
+        before, links = links, graph.agg(linked).first()[0] or 0
+        if links - before <= MIN_GAIN * links:
+            return graph
 
 
 def link_counts(vectors: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
@@ -175,22 +190,22 @@ def linked_of_length(sound: DataFrame, width: int, threshold: float, min_recall:
     classes = sound.groupBy("node").agg(F.min("vec_id").alias("lowest"), F.count(F.lit(1)).alias("copies"), F.min("embedding").alias("embedding"))
     vectors = cut_lineage(classes)
 
-    roots, seed = vectors.select("node", F.col("node").alias("root")).where("false"), 0
+    roots, seed, places = vectors.select("node", F.col("node").alias("root")).where("false"), 0, NEIGHBOURS
     while True:
         # Only vectors outside a vector's component take places in its list.
         apart = vectors.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         apart = cut_lineage(apart) if seed else apart
-        graph = cut_lineage(best_neighbours(random_orders(apart, width, seed)))
-        known = graph.select("a", F.inline("near")).select("a", "b", "sim")
-        graph = cut_lineage(best_neighbours(known.unionAll(refined(apart, graph))))
+        graph = neighbour_graph(apart, width, seed, places, threshold)
         links = graph.select("a", F.inline("near")).where(F.col("sim") >= threshold).select("a", "b")
-        full = graph.where((F.size("near") >= NEIGHBOURS) & (F.element_at("near", -1)["sim"] >= threshold))
+        full = graph.where((F.size("near") >= places) & (F.element_at("near", -1)["sim"] >= threshold))
         roots = cut_lineage(components(links.unionAll(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))))
         seed += 1
         if full.isEmpty():
             found = cut_lineage(link_counts(vectors, roots, threshold))
             if audited_recall(vectors, found, threshold) >= min_recall:
                 break
+        else:
+            places *= 2
 
     lowest = roots.join(vectors, "node").groupBy("root").agg(F.min("lowest").alias("component"))
     placed = vectors.join(roots.join(lowest, "root"), "node", "left").join(found, "node", "left").select(
