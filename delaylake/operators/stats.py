@@ -113,17 +113,26 @@ def weather_code_delay_profile(daily: DataFrame, weather: DataFrame) -> DataFram
     )
 
 
-def delay_precip_correlation(daily: DataFrame, weather: DataFrame) -> DataFrame:
-    """Sample Pearson correlation of precipitation and arrival delay, per train."""
-    pairs = days_with_weather(daily, weather).where(F.col("precipitation_sum").isNotNull())
+def _correlations(pairs: DataFrame, measure: str) -> DataFrame:
+    """Per train, pairs and sample correlation of ``measure`` and arrival delay; NULL below 3 pairs or if one is constant.
+
+    Spark's own ``corr`` divides by the deviations before they can be tested, and
+    fails on a constant column.
+    """
     out = pairs.groupBy("train_no").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("precipitation_sum", "final_delay").alias("r"),
-        F.var_samp("precipitation_sum").alias("vx"),
-        F.var_samp("final_delay").alias("vy"),
+        F.covar_samp(measure, "final_delay").alias("cov"),
+        F.stddev_samp(measure).alias("sx"),
+        F.stddev_samp("final_delay").alias("sy"),
     )
-    defined = (F.col("n") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return out.select("train_no", "n", F.when(defined, F.col("r")).alias("corr"))
+    defined = (F.col("n") >= 3) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    return out.select("train_no", "n", F.when(defined, F.col("cov") / F.col("sx") / F.col("sy")).alias("corr"))
+
+
+def delay_precip_correlation(daily: DataFrame, weather: DataFrame) -> DataFrame:
+    """Sample Pearson correlation of precipitation and arrival delay, per train."""
+    pairs = days_with_weather(daily, weather).where(F.col("precipitation_sum").isNotNull())
+    return _correlations(pairs, "precipitation_sum").select("train_no", "n", "corr")
 
 
 def weather_gaps(daily: DataFrame, weather: DataFrame) -> DataFrame:

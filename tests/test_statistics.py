@@ -79,6 +79,16 @@ def test_weather_effects(spark):
     assert gaps["train_no"] == "1" and 1 in gaps.values()
 
 
+def dry_spell(spark):
+    """Four train-days with different delays, all without rain."""
+    weather = [("1", day(d), 0.0, 0.0, 3, 1) for d in range(-1, 4)]
+    return finals(spark, "1", {0: 10.0, 1: 30.0, 2: 20.0, 3: 5.0}), spark.createDataFrame(weather, WEATHER)
+
+
+def test_no_correlation_with_constant_precipitation(spark):
+    assert values(stats.delay_precip_correlation(*dry_spell(spark))) == [("1", 4, None)]
+
+
 def test_gazetteer_coverage_folds_case_and_space(spark, delays):
     gazetteer = spark.createDataFrame([(0, "A", 1.0, 1.0), (1, "B", None, None)], "feature_seq int, code string, lat double, lon double")
     found = {r.station: (r.trains, r.match) for r in geo.gazetteer_coverage(delays, gazetteer).collect()}
