@@ -167,11 +167,5 @@ def lagged_precip_correlation(daily: DataFrame, weather: DataFrame, lag_days: in
         "train_no", F.date_add("date", lag_days).alias("date"), F.col("precipitation_sum").alias("earlier_precip")
     )
     pairs = train_days(daily).join(earlier, ["train_no", "date"]).where(F.col("earlier_precip").isNotNull())
-    out = pairs.groupBy("train_no").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.corr("earlier_precip", "final_delay").alias("r"),
-        F.var_samp("earlier_precip").alias("vx"),
-        F.var_samp("final_delay").alias("vy"),
-    )
-    defined = (F.col("n") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return out.select("train_no", "n", F.lit(lag_days).alias("lag_days"), F.when(defined, F.col("r")).alias("corr"))
+    out = _correlations(pairs, "earlier_precip")
+    return out.select("train_no", "n", F.lit(lag_days).alias("lag_days"), "corr")

@@ -89,6 +89,10 @@ def test_no_correlation_with_constant_precipitation(spark):
     assert values(stats.delay_precip_correlation(*dry_spell(spark))) == [("1", 4, None)]
 
 
+def test_no_lagged_correlation_with_constant_precipitation(spark):
+    assert values(stats.lagged_precip_correlation(*dry_spell(spark))) == [("1", 4, 1, None)]
+
+
 def test_gazetteer_coverage_folds_case_and_space(spark, delays):
     gazetteer = spark.createDataFrame([(0, "A", 1.0, 1.0), (1, "B", None, None)], "feature_seq int, code string, lat double, lon double")
     found = {r.station: (r.trains, r.match) for r in geo.gazetteer_coverage(delays, gazetteer).collect()}
