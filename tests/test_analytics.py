@@ -147,3 +147,9 @@ def test_lagged_precip_correlation(spark, data_dir):
         if got[t].corr is not None:
             xs, ys = zip(*xy)
             assert abs(got[t].corr - statistics.correlation(xs, ys)) < 1e-9
+
+
+def test_delays_of_a_day_are_shuffled_once(spark, data_dir):
+    found = daily.train_daily_delay(_history(spark, f"{data_dir}/sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
