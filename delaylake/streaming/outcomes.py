@@ -24,7 +24,7 @@ def _count_batch(out_dir: str):
         fetches = batch.select(
             "fetch_id", page_source.outcome(F.col("status")).alias("outcome"), utc_day.alias("day")
         ).dropDuplicates(["fetch_id"])
-        add_batch(fetches, seen_path, batch_id, "fetch_id", "day", SEEN)
+        add_batch(fetches, seen_path, batch_id, "fetch_id", "day", SEEN, fetches)
         touched = fetches.select("day").distinct()
         seen = tables.read_output(spark, seen_path, SEEN).join(touched, "day", "left_semi")
         counts = seen.groupBy("day").agg(

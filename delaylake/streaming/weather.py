@@ -30,11 +30,11 @@ def _load_batch(out_dir: str):
         batch = batch.dropDuplicates(["request_id"]).withColumn("request_day", F.to_date("requested_at")).persist()
         try:
             days = batch.select("request_id", "request_day")
-            rows = weather_ops.weather_daily(batch).join(days, "request_id").select(*STREAM_WEATHER.fieldNames())
-            add_batch(rows, rows_path, batch_id, "request_id", "request_day", STREAM_WEATHER)
+            rows = weather_ops.weather_daily(batch, ("request_day",)).select(*STREAM_WEATHER.fieldNames())
+            add_batch(rows.repartition("request_day"), rows_path, batch_id, "request_id", "request_day", STREAM_WEATHER, days)
             dropped = weather_source.dropped_responses(batch).join(days, "request_id")
             dropped = dropped.select(*STREAM_DROPPED.fieldNames())
-            add_batch(dropped, dropped_path, batch_id, "request_id", "request_day", STREAM_DROPPED)
+            add_batch(dropped.repartition("request_day"), dropped_path, batch_id, "request_id", "request_day", STREAM_DROPPED, days)
         finally:
             batch.unpersist()
 
