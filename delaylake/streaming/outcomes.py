@@ -23,7 +23,7 @@ def _count_batch(out_dir: str):
         utc_day = F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone()))
         fetches = batch.select(
             "fetch_id", page_source.outcome(F.col("status")).alias("outcome"), utc_day.alias("day")
-        ).dropDuplicates(["fetch_id"])
+        ).repartition("day").dropDuplicates(["day", "fetch_id"])
         add_batch(fetches, seen_path, batch_id, "fetch_id", "day", SEEN, fetches)
         touched = fetches.select("day").distinct()
         seen = tables.read_output(spark, seen_path, SEEN).join(touched, "day", "left_semi")
