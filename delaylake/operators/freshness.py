@@ -60,14 +60,22 @@ def delay_revisions(page_fetches: DataFrame) -> DataFrame:
 
     A date that a page lists more than once is left out for that page.  Landing
     order and repeated landings do not matter.
+
+    A page's delays of a date move as one array.  Pages may show different numbers
+    of stops, so the arrays are cut at each such number: a part is then shown in
+    full or not at all, and is compared with the next page that shows it.
     """
-    stop = ["train_no", "date", "station_seq"]
-    rows = series.fetch_long_rows(page_fetches).groupBy("fetch_id", "fetched_at", *stop).agg(
-        F.count(F.lit(1)).alias("times"), F.max("delay_min").alias("delay")).where("times = 1")
-    fetches = Window.partitionBy(*stop).orderBy("fetched_at", "fetch_id")
-    pairs = rows.select("delay", F.date_diff(_utc_day("fetched_at"), F.col("date")).alias("age_days"),
-                        F.lead(F.struct("delay")).over(fetches).alias("next")).where(F.col("next").isNotNull())
-    later = F.col("next.delay")
+    day, fetch = ["train_no", "date"], ["fetched_at", "fetch_id"]
+    days = series.payload_days(page_ops.one_per_fetch(series.fetch_payloads(page_fetches))).select(*day, *fetch, "delays")
+    shown = days.withColumn("cuts", F.array_sort(F.collect_set(F.size("delays")).over(Window.partitionBy(*day))))
+    shown = shown.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy(*day, *fetch))).where("times = 1")
+    start = lambda i: F.coalesce(F.get("cuts", i - 1), F.lit(0))
+    parts = F.transform(F.filter("cuts", lambda c: c <= F.size("delays")), lambda c, i: F.slice("delays", start(i) + 1, c - start(i)))
+    parts = shown.select(*day, *fetch, F.posexplode(parts).alias("part", "delay"))
+    following = F.lead("delay").over(Window.partitionBy(*day, "part").orderBy(*fetch))
+    pairs = parts.select("date", "fetched_at", "delay", following.alias("next")).where(F.col("next").isNotNull())
+    pairs = pairs.select(F.date_diff(_utc_day("fetched_at"), F.col("date")).alias("age_days"), F.inline(F.arrays_zip("delay", "next")))
+    later = F.col("next")
     out = pairs.groupBy("age_days").agg(
         F.count(F.lit(1)).alias("comparisons"),
         F.count_if(~F.col("delay").eqNullSafe(later)).alias("changed"),

@@ -143,6 +143,14 @@ def test_revisions_compare_fetches_in_order(spark):
     assert values(freshness.delay_revisions(pages.unionAll(pages))) == expected
 
 
+def test_revisions_move_a_day_as_one_row(spark):
+    bodies = [("T_1", page([(day(0), [1, 2])])), ("T_1", page([(day(0), [3])], ["A"])), ("T_1", page([(day(0), [3, 5])]))]
+    found = freshness.delay_revisions(pages_df(spark, bodies))
+    # The second page lacks the second stop, so the first is compared with the third there.
+    assert values(found) == [(1, 3, 2, 0, 2 / 3, 5 / 3)]
+    assert "station_seq" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_refetch_plan_fills_what_no_download_covers(spark):
     as_of = dt.date(2024, 3, 1)
     entries = [(n, f"Train {n}", "p", 0, i) for i, n in enumerate("1234")]
