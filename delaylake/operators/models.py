@@ -9,10 +9,11 @@ Only small matrices ever leave the executors.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylake.operators.daily import train_days
+from delaylake.operators.merge import with_month
 from delaylake.session import cut_lineage
 
 REGRESSORS = ["precipitation_sum", "rain_sum", "temp_mean", "wind_gust", "humidity"]
@@ -197,32 +198,36 @@ def delay_forecast(delays: DataFrame, horizon_days: int = 7, half_life_days: flo
     falling back to its weighted mean over all days.  The whole history counts;
     a day's weight halves with every ``half_life_days`` of age.
     """
-    reported = delays.where(F.col("delay_min").isNotNull())
-    last = reported.groupBy("train_no").agg(F.max("date").alias("last_date"))
-    age = F.datediff("last_date", "date")
-    weighed = reported.join(last, "train_no").withColumn("weight", F.pow(F.lit(0.5), age / half_life_days))
-    mean = F.sum(F.col("weight") * F.col("delay_min")) / F.sum("weight")
-    by_weekday = weighed.groupBy("train_no", "station_seq", F.weekday("date").alias("weekday")).agg(
-        mean.alias("weekday_mean"), F.count(F.lit(1)).alias("weekday_days")
+    stop = ["train_no", "station_seq"]
+    reported = with_month(delays).where(F.col("delay_min").isNotNull())
+    # Days are first summed by month, weighed from its first day on; the month's own age comes in once the last day is known.
+    weight = F.pow(F.lit(2.0), F.date_diff("date", "month") / half_life_days)
+    months = reported.groupBy(*stop, "month", F.weekday("date").alias("weekday")).agg(
+        F.sum(weight).alias("weights"),
+        F.sum(weight * F.col("delay_min")).alias("weighted"),
+        F.count(F.lit(1)).alias("days"),
+        F.max("date").alias("date"),
+        F.max_by("station", "date").alias("station"),
     )
-    by_stop = weighed.groupBy("train_no", "station_seq").agg(
+    months = months.withColumn("last_date", F.max("date").over(Window.partitionBy("train_no")))
+    aged = F.pow(F.lit(0.5), F.date_diff("last_date", "month") / half_life_days)
+    by_weekday = months.groupBy(*stop, "weekday").agg(
+        F.sum(aged * F.col("weights")).alias("weights"),
+        F.sum(aged * F.col("weighted")).alias("weighted"),
+        F.sum("days").alias("days"),
+        F.max("date").alias("date"),
         F.max_by("station", "date").alias("station"),
-        mean.alias("stop_mean"),
-        F.count(F.lit(1)).alias("stop_days"),
         F.max("last_date").alias("last_date"),
     )
-    horizon = by_stop.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead")
-    ).withColumn("forecast_date", F.date_add(F.col("last_date"), F.col("ahead")))
-    j = horizon.join(
-        by_weekday,
-        (horizon["train_no"] == by_weekday["train_no"])
-        & (horizon["station_seq"] == by_weekday["station_seq"])
-        & (F.weekday(horizon["forecast_date"]) == by_weekday["weekday"]),
-        "left",
-    )
-    return j.select(
-        horizon["train_no"], horizon["station_seq"], "station", "forecast_date",
-        F.coalesce(F.col("weekday_mean"), F.col("stop_mean")).alias("forecast_delay"),
-        F.coalesce(F.col("weekday_days"), F.col("stop_days")).alias("basis_days"),
+    mean = F.try_divide("weighted", "weights").alias("mean")
+    by_stop = by_weekday.groupBy(*stop).agg(
+        F.max_by("station", "date").alias("station"),
+        F.max("last_date").alias("last_date"),
+        F.struct(F.try_divide(F.sum("weighted"), F.sum("weights")).alias("mean"), F.sum("days").alias("days")).alias("all_days"),
+        F.map_from_entries(F.collect_list(F.struct("weekday", F.struct(mean, "days")))).alias("weekdays"),
     )
+    horizon = by_stop.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead")).withColumn(
+        "forecast_date", F.date_add("last_date", F.col("ahead")))
+    same_day = F.try_element_at("weekdays", F.weekday("forecast_date"))
+    basis = F.when(same_day["mean"].isNotNull(), same_day).otherwise(F.col("all_days"))
+    return horizon.select(*stop, "station", "forecast_date", basis["mean"].alias("forecast_delay"), basis["days"].alias("basis_days"))

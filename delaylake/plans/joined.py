@@ -69,7 +69,7 @@ def delay_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return models.delay_forecast(_delays(spark, root))
+    return models.delay_forecast(merge.delay_history(read_table(spark, root, "page_fetches"), by_month=True))
 
 
 def run_impact_study(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
