@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delaylake.operators.merge import with_month
 from delaylake.operators.models import HALF_LIFE_DAYS
 
 STOP = ["train_no", "station_seq"]
@@ -17,10 +18,9 @@ def monthly_sums(delays: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> D
     weighted delays are then those of a forecast made at any later time, so past
     months never need to be summed again.
     """
-    reported = delays.where(F.col("delay_min").isNotNull())
+    reported = with_month(delays).where(F.col("delay_min").isNotNull())
     weight = F.pow(F.lit(2.0), F.date_diff("date", F.lit("2020-01-01").cast("date")) / half_life_days)
-    month = F.year("date") * 12 + F.month("date")
-    return reported.groupBy(*STOP, month.alias("month"), F.weekday("date").alias("weekday")).agg(
+    return reported.groupBy(*STOP, "month", F.weekday("date").alias("weekday")).agg(
         F.collect_list("delay_min").alias("delays"),  # at most five days of a month
         F.count(F.lit(1)).alias("days"),
         F.sum("delay_min").alias("total"),
@@ -37,8 +37,9 @@ def delay_forecast_accuracy(delays: DataFrame) -> DataFrame:
     plain mean of all earlier delays is the yardstick.  A stop's first month has
     nothing to forecast from and is not scored.
     """
-    earlier = Window.partitionBy(*STOP).orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
-    same_weekday = Window.partitionBy(*STOP, "weekday").orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
+    month = F.year("month") * 12 + F.month("month")
+    earlier = Window.partitionBy(*STOP).orderBy(month).rangeBetween(Window.unboundedPreceding, -1)
+    same_weekday = Window.partitionBy(*STOP, "weekday").orderBy(month).rangeBetween(Window.unboundedPreceding, -1)
     sums = monthly_sums(delays)
     known = sums.select(
         *STOP, "delays",

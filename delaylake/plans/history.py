@@ -168,7 +168,8 @@ def run_forecast_accuracy(delays: DataFrame, out_dir: str) -> DataFrame:
 
 def delay_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Errors of the weekday forecast against the days that came later, per train and stop."""
-    return run_forecast_accuracy(_delays(spark, root), fresh_dir(spark, "forecast_accuracy"))
+    delays = merge.delay_history(read_table(spark, root, "page_fetches"), by_month=True)
+    return run_forecast_accuracy(delays, fresh_dir(spark, "forecast_accuracy"))
 
 
 def stale_trains(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

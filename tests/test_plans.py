@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from delaylake.operators import geo, series, summary
+from delaylake.operators import accuracy, geo, merge, series, summary
 from delaylake.operators import pages as page_ops
 from delaylake.plans import catalog, history, joined, legacy, pages, weather
 from delaylake.session import read_table
@@ -73,3 +73,8 @@ def test_copies_are_removed_without_moving_pages(spark, data_dir, tmp_path, monk
     if broadcast_limit:
         exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", _formatted(found))
         assert not any(re.search("body|html|script", columns) for columns in exchanges)
+
+
+def test_sums_by_month_follow_the_merge_without_another_shuffle(spark, data_dir):
+    delays = merge.delay_history(read_table(spark, f"{data_dir}/sf0.001", "page_fetches"), by_month=True)
+    assert _plan(accuracy.monthly_sums(delays)).count("hashpartitioning") == 1
