@@ -78,3 +78,8 @@ def test_copies_are_removed_without_moving_pages(spark, data_dir, tmp_path, monk
 def test_sums_by_month_follow_the_merge_without_another_shuffle(spark, data_dir):
     delays = merge.delay_history(read_table(spark, f"{data_dir}/sf0.001", "page_fetches"), by_month=True)
     assert _plan(accuracy.monthly_sums(delays)).count("hashpartitioning") == 1
+
+
+def test_summaries_move_without_the_delay_matrix(spark, data_dir):
+    found = summary.summary_table(read_table(spark, f"{data_dir}/sf0.001", "page_fetches"))
+    assert "tooltipData" not in _plan(found)
