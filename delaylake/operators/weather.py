@@ -27,7 +27,7 @@ WEATHER_COLUMNS = ["train_no", "date", *MEASURES, "weather_code"]
 def weather_daily(weather_responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per usable response and index of ``daily.time``, with the response's ``extra`` columns.
 
-    Each response's arrays are zipped by index into one struct per day before
+    Each response's arrays are read as numbers whole, then zipped by index into one struct per day before
     exploding, so an output row carries only its own day (exploding the whole
     ``daily`` object would copy every array into every row).  Measures are
     read at the day's index: a missing or short array gives NULL and values
@@ -37,18 +37,16 @@ def weather_daily(weather_responses: DataFrame, extra: tuple[str, ...] = ()) ->
         weather_source.decoded(weather_responses, extra), F.col("reason").isNull() & F.col("daily").isNotNull()
     )
     daily = F.col("daily")
-
-    def day(t, i):
-        fields = [i.alias("_i"), F.try_to_date(t, "yyyy-MM-dd").alias("date")]
-        fields += [numbers.to_double(F.get(daily[src], i)).alias(out) for out, src in MEASURES.items()]
-        fields.append(numbers.to_double(F.get(daily["weather_code"], i)).cast("int").alias("weather_code"))
-        return F.struct(*fields)
-
-    days = F.transform(daily["time"], day)
+    time, days = daily["time"], F.size(daily["time"])
+    arrays = {"_i": F.transform(time, lambda t, i: i), "date": F.transform(time, lambda t: F.try_to_date(t, "yyyy-MM-dd"))}
+    arrays |= {out: numbers.to_doubles(daily[src], days) for out, src in MEASURES.items()}
+    arrays["weather_code"] = numbers.to_doubles(daily["weather_code"], days)
+    keys = ["request_id", "train_no", "requested_at", *extra]
+    d = d.select(*keys, *[array.alias(name) for name, array in arrays.items()])
     # inline_outer: a plain generator would get an inferred size filter pushed
     # below the decoding; the padding row of an empty array has no day index.
-    out = d.select("request_id", "train_no", "requested_at", *extra, F.inline_outer(days))
-    return out.where(F.col("_i").isNotNull()).drop("_i")
+    out = d.select(*keys, F.inline_outer(F.arrays_zip(*arrays)))
+    return out.where(F.col("_i").isNotNull()).drop("_i").withColumn("weather_code", F.col("weather_code").cast("int"))
 
 
 def weather_rows(weather_responses: DataFrame) -> DataFrame:

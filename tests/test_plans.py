@@ -6,6 +6,7 @@ import pytest
 
 from delaylake.operators import accuracy, geo, merge, series, summary
 from delaylake.operators import pages as page_ops
+from delaylake.operators import weather as weather_ops
 from delaylake.plans import catalog, history, joined, legacy, pages, weather
 from delaylake.session import read_table
 from delaylake.sources import gazetteer
@@ -80,6 +81,16 @@ def test_sums_by_month_follow_the_merge_without_another_shuffle(spark, data_dir)
     assert _plan(accuracy.monthly_sums(delays)).count("hashpartitioning") == 1
 
 
+def test_the_date_of_a_row_is_read_once(spark, data_dir):
+    days = series.payload_days(series.fetch_payloads(read_table(spark, f"{data_dir}/sf0.001", "page_fetches")))
+    assert _plan(days).count("^js-date") == 1
+
+
 def test_summaries_move_without_the_delay_matrix(spark, data_dir):
     found = summary.summary_table(read_table(spark, f"{data_dir}/sf0.001", "page_fetches"))
     assert "tooltipData" not in _plan(found)
+
+
+def test_weather_measures_are_cast_as_whole_arrays(spark, data_dir):
+    found = weather_ops.weather_daily(read_table(spark, f"{data_dir}/sf0.001", "weather_responses"))
+    assert _plan(found).count("as array<double>") >= len(weather_ops.MEASURES)
