@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ON_TIME_MINUTES = 15.0
 
 
-def train_daily_delay(delays: DataFrame) -> DataFrame:
-    """Per train and day: stations reported, worst, mean and final delay.
+def train_daily_delay(delays: DataFrame, *more: Column) -> DataFrame:
+    """Per train and day: stations reported, worst, mean and final delay, and ``more`` aggregates.
 
     The final delay is the one at the largest station position that reported;
     rows with a NULL delay carry no ordering, so ``max_by`` skips them.
@@ -20,9 +20,19 @@ def train_daily_delay(delays: DataFrame) -> DataFrame:
         F.max("delay_min").alias("max_delay"),
         F.avg("delay_min").alias("mean_delay"),
         F.max_by("delay_min", reported).alias("final_delay"),
+        *more,
     )
 
 
+def shown_stops(days: DataFrame) -> DataFrame:
+    """(train_no, station_seq): the stops of each train up to its largest ``last_seq``.
+
+    The current delays of a day hold every stop from the first to the last one shown.
+    """
+    last = days.groupBy("train_no").agg(F.max("last_seq").alias("last_seq"))
+    return last.select("train_no", F.explode(F.sequence(F.lit(0), "last_seq")).alias("station_seq"))
+
+
 def train_days(daily: DataFrame) -> DataFrame:
     """Train-days with an arrival delay."""
     return daily.where(F.col("final_delay").isNotNull())

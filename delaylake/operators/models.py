@@ -8,7 +8,10 @@ Only small matrices ever leave the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,9 +78,12 @@ CLASSIFIER_FEATURES = [
 ]
 
 
-def classifier_frame(daily: DataFrame, weather: DataFrame, delays: DataFrame) -> DataFrame:
-    """Train-days with weather and route features, NULL where unknown, and the very-late label."""
-    stops = delays.groupBy("train_no").agg(F.countDistinct("station_seq").alias("n_stations"))
+def classifier_frame(daily: DataFrame, weather: DataFrame, stops: DataFrame) -> DataFrame:
+    """Train-days with weather and route features, NULL where unknown, and the very-late label.
+
+    ``stops(train_no, station_seq)`` may name a stop of a train any number of times.
+    """
+    stops = stops.groupBy("train_no").agg(F.countDistinct("station_seq").alias("n_stations"))
     code = F.col("weather_code")
     kinds = {
         kind: sum((code.between(a, b).cast("double") for a, b in spans), F.lit(0.0)) for kind, spans in WEATHER_KINDS.items()
@@ -93,22 +99,40 @@ def classifier_frame(daily: DataFrame, weather: DataFrame, delays: DataFrame) ->
     )
 
 
-def _cross_sums(frame: DataFrame, cols: list[str], weight, residual) -> dict:
-    """One aggregate: sum of weight * x_i * x_j and of residual * x_i over the rows."""
-    aggs = [F.sum("_loss").alias("loss")]
-    for i, a in enumerate(cols):
-        aggs.append(F.sum(residual * F.col(a)).alias(f"g_{i}"))
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(weight * F.col(a) * F.col(cols[j])).alias(f"h_{i}_{j}"))
-    return frame.agg(*aggs).first().asDict()
+def _newton_sums(frame: DataFrame, cols: list[str], label: str, beta: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """Rows, loss, gradient and Hessian of the logistic model ``beta``.
+
+    Every task multiplies its rows as matrices and returns one row of sums.
+    """
+    k = len(cols)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums = 0, np.zeros(1 + k + k * k)
+        for batch in batches:
+            *x, y = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            x = np.column_stack(x)
+            eta = x @ beta
+            small = np.exp(-np.abs(eta))
+            p = np.where(eta >= 0, 1.0, small) / (1.0 + small)
+            loss = np.maximum(eta, 0.0) - eta * y + np.log1p(small)
+            n += len(y)
+            sums += np.concatenate([[loss.sum()], x.T @ (y - p), ((x.T * (p * (1.0 - p))) @ x).ravel()])
+        yield pa.RecordBatch.from_pydict({"n": [n], "sums": [sums.tolist()]})
+
+    parts = frame.select(*cols, label).mapInArrow(add_up, "n long, sums array<double>")
+    total = parts.agg(F.sum("n").alias("n"), *[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(1 + k + k * k)]).first()
+    n, loss, *sums = total
+    if not n:
+        return 0, 0.0, np.zeros(k), np.zeros((k, k))
+    return n, loss, np.array(sums[:k]), np.array(sums[k:]).reshape(k, k)
 
 
 def fit_logistic(frame: DataFrame, features: list[str], label: str = "label",
                  l2: float = 1e-3, tol: float = 1e-8) -> np.ndarray:
     """L2-regularised logistic regression by Newton's method on standardised features.
 
-    Every iteration is one distributed aggregate of the loss, its gradient and
-    its Hessian (a (k+1) x (k+1) matrix), so only those sums reach the driver.
+    Every iteration adds up the loss, its gradient and its Hessian (a (k+1) x
+    (k+1) matrix) in one distributed pass, so only those sums reach the driver.
     A step that does not lower the loss is halved; the fit ends when steps are
     below ``tol``.  Returns the weights for [intercept, *features] on the
     standardised scale.
@@ -117,13 +141,10 @@ def fit_logistic(frame: DataFrame, features: list[str], label: str = "label",
     k = len(cols)
     beta, step, best = np.zeros(k), np.zeros(k), np.inf
     while True:
-        eta = sum((F.lit(float(b)) * F.col(c) for b, c in zip(beta, cols)), F.lit(0.0))
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        loss = F.greatest(eta, F.lit(0.0)) - eta * F.col(label) + F.log1p(F.exp(-F.abs(eta)))
-        sums = _cross_sums(frame.withColumn("_loss", loss), cols, p * (F.lit(1.0) - p), F.col(label) - p)
-        if sums["h_0_0"] is None:
+        n, loss, gradient, hessian = _newton_sums(frame, cols, label, beta)
+        if not n:
             return beta
-        total = sums["loss"] + l2 / 2 * float(beta @ beta)
+        total = loss + l2 / 2 * float(beta @ beta)
         if total > best:
             step = step / 2
             if np.max(np.abs(step)) < tol:
@@ -131,19 +152,13 @@ def fit_logistic(frame: DataFrame, features: list[str], label: str = "label",
             beta = beta - step
             continue
         best = total
-        g = np.array([sums[f"g_{i}"] for i in range(k)]) - l2 * beta
-        h = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                h[i, j] = h[j, i] = sums[f"h_{i}_{j}"]
-        h += l2 * np.eye(k)
-        step = np.linalg.solve(h, g)
+        step = np.linalg.solve(hessian + l2 * np.eye(k), gradient - l2 * beta)
         beta = beta + step
         if np.max(np.abs(step)) < tol:
             return beta
 
 
-def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFrame,
+def delay_risk_classifier(daily: DataFrame, weather: DataFrame, stops: DataFrame,
                           holdout_share: float = 0.2) -> DataFrame:
     """Fit a logistic model on earlier days; score the later, held-out days.
 
@@ -152,7 +167,7 @@ def delay_risk_classifier(daily: DataFrame, weather: DataFrame, delays: DataFram
     train-day with its label, predicted probability and prediction.
     """
     spark = daily.sparkSession
-    frame = classifier_frame(daily, weather, delays).withColumn("day_num", F.unix_date("date"))
+    frame = classifier_frame(daily, weather, stops).withColumn("day_num", F.unix_date("date"))
     frame = cut_lineage(frame.select("train_no", "date", "day_num", "label", *CLASSIFIER_FEATURES))
     cutoff = frame.agg(F.percentile_approx("day_num", 1.0 - holdout_share, 10_000)).first()[0]
     empty = spark.createDataFrame(

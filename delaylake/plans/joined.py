@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaylake.operators import catalog, daily, impact, merge, models, nearby, stats, study
 from delaylake.operators import weather as weather_ops
@@ -65,7 +66,10 @@ def stop_weather_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return models.delay_risk_classifier(_daily(spark, root), _weather(spark, root), _delays(spark, root))
+    """Held-out train-days with the predicted risk of a very late arrival."""
+    # The days are used for their delays and to list the stops; the pages are read once.
+    days = cut_lineage(daily.train_daily_delay(_delays(spark, root), F.max("station_seq").alias("last_seq")))
+    return models.delay_risk_classifier(days.drop("last_seq"), _weather(spark, root), daily.shown_stops(days))
 
 
 def delay_forecast(spark: SparkSession, root: str) -> DataFrame:
