@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.operators import geo
-from delaylake.operators.merge import WEATHER_ORDER, latest_per_key
-from delaylake.session import cut_lineage
+from delaylake.operators.merge import WEATHER_ORDER, latest_per_key, with_month
+from delaylake.session import WorkTables, cut_lineage
 
 MEASURES = ["temp_mean", "precipitation_sum", "rain_sum", "wind_gust", "humidity", "weather_code"]
 POINT = ["latitude", "longitude"]
@@ -68,6 +68,16 @@ def nearest_points(wanted: DataFrame, point_days: DataFrame, first_km: float = F
         km *= RING_GROWTH
 
 
+def stop_months(delays: DataFrame) -> DataFrame:
+    """The delays of each train and stop by month, as arrays ``dates`` and ``delays`` of equal length.
+
+    A month moves and is kept as one row instead of one per day.
+    """
+    days = F.collect_list(F.struct("date", "delay_min")).alias("days")
+    months = with_month(delays).groupBy("train_no", "month", "station_seq", "station").agg(days)
+    return months.select("train_no", "month", "station_seq", "station", F.col("days.date").alias("dates"), F.col("days.delay_min").alias("delays"))
+
+
 def stop_weather_join(delays: DataFrame, weather: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Every delay row with the day's weather at the point nearest to its stop.
 
@@ -78,11 +88,19 @@ def stop_weather_join(delays: DataFrame, weather: DataFrame, gazetteer: DataFram
     """
     dated = weather.where(F.col("date").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     at_points = cut_lineage(latest_per_key(dated, [*POINT, "date"], WEATHER_ORDER, MEASURES))
-    stop_days = delays.select("station", "date").distinct()
+    # The delays are used to list the stops' days and again for the result.
+    months = WorkTables(delays.sparkSession).write("stop_months", stop_months(delays))
+    stop_days = months.select("station", F.explode("dates").alias("date")).distinct()
     coords = geo.first_feature_per_code(gazetteer).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     placed = cut_lineage(stop_days.join(coords.withColumnRenamed("code", "station"), "station"))
     nearest = nearest_points(placed, at_points)
-    per_stop = placed.join(nearest, ["lat", "lon", "date"]).join(at_points, [*POINT, "date"])
-    return delays.select("train_no", "date", "station_seq", "station", "delay_min").join(
-        per_stop.select("station", "date", "km", *MEASURES), ["station", "date"], "left"
-    ).select("train_no", "date", "station_seq", "station", "delay_min", "km", *MEASURES)
+    near = F.struct("km", *MEASURES).alias("near")
+    per_stop = placed.join(nearest, ["lat", "lon", "date"]).join(at_points, [*POINT, "date"]).select("station", "date", near)
+    per_month = with_month(per_stop).groupBy("station", "month").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "near"))).alias("weather"))
+    joined = months.join(per_month, ["station", "month"], "left")
+    # Each day takes its own weather before the month is split, so that no row carries the month's.
+    near = F.transform("dates", lambda date: F.try_element_at("weather", date)).alias("near")
+    days = joined.select("train_no", "station_seq", "station", "dates", "delays", near).select(
+        "train_no", "station_seq", "station", F.inline(F.arrays_zip("dates", "delays", "near")).alias("date", "delay_min", "near"))
+    return days.select("train_no", "date", "station_seq", "station", "delay_min", "near.*")

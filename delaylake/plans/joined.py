@@ -61,8 +61,8 @@ def stop_weather_join(spark: SparkSession, root: str) -> DataFrame:
     """Every delay with the weather near its own stop instead of at the train's origin."""
     weather = weather_ops.weather_daily(read_table(spark, root, "weather_responses"), ("latitude", "longitude"))
     gaz = gazetteer.gazetteer_scan(read_table(spark, root, "station_features"))
-    # The delays are used to list the stops' days and again for the result.
-    return nearby.stop_weather_join(cut_lineage(_delays(spark, root)), weather, gaz)
+    delays = merge.delay_history(read_table(spark, root, "page_fetches"), by_month=True)
+    return nearby.stop_weather_join(delays, weather, gaz)
 
 
 def delay_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
